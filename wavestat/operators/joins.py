@@ -1,0 +1,29 @@
+"""Join helpers: broadcasting only sides whose size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookup tables at or below this many rows are broadcast to every task.
+BROADCAST_ROW_LIMIT = 100_000
+
+
+def checked_broadcast(lookup: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Broadcast hint for a lookup table only after counting it.
+
+    A table above the limit is returned unhinted, so the join falls back to a
+    shuffle join (which adaptive execution may still turn into a broadcast once
+    it has measured the real size). Use it for small landed inputs, whose count
+    is a cheap action; derived dimensions are left to adaptive execution.
+    """
+    rows = lookup.limit(max_rows + 1).count()
+    return F.broadcast(lookup) if rows <= max_rows else lookup
+
+
+def require_unique(df: DataFrame, keys: list[str], what: str) -> None:
+    """Stop when a key repeats (NULL equal to NULL)."""
+    repeats = df.groupBy(*keys).count().filter("count > 1").limit(10).collect()
+    if repeats:
+        shown = ", ".join(str(tuple(r[k] for k in keys)) for r in repeats)
+        raise ValueError(f"{what}: repeated key {keys}: {shown}")
