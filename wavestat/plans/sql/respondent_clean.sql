@@ -25,9 +25,9 @@ WITH waves AS (
 ), c AS (
   SELECT wave, TRY_CAST(response_id AS BIGINT) AS response_id,
     coalesce(list_bool_or(list_transform(string_split(emp, ';'),
-      x -> ltrim(x) = 'Employed' OR starts_with(ltrim(x), 'Employed,'))), false) AS employed,
+      lambda x: ltrim(x) = 'Employed' OR starts_with(ltrim(x), 'Employed,'))), false) AS employed,
     coalesce(list_bool_or(list_transform(string_split(emp, ';'),
-      x -> ltrim(x) = 'Independent contractor or self-employed')), false) AS self_employed,
+      lambda x: ltrim(x) = 'Independent contractor or self-employed')), false) AS self_employed,
     wm, trim(ctry) AS country, os, trim(split_part(dev, ';', 1)) AS main_role,
     CASE WHEN yc = 'Less than 1 year' THEN 0
          WHEN yc = 'More than 50 years' THEN 50
