@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,16 +18,18 @@ RAW_COLUMNS = ["file_id", "cube_name", "path", "position", "NC", "NN", "MC", "MN
 
 def cube_raw_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every element of every cube file as all-text columns with its array position."""
-    records = cube_records(Tables(spark, tables_dir).cube_files)
+    records = cube_records(Tables(spark, tables_dir).cube_files).persist(StorageLevel.MEMORY_AND_DISK)
     require_valid_shape(records)
     return records
 
 
 def _cells(spark: SparkSession, tables_dir: str, cube_name: str) -> DataFrame:
+    """Validated cells of one cube; parsed once and kept for the validations that follow."""
     records = cube_records(Tables(spark, tables_dir).cube_files).filter(F.col("cube_name") == cube_name)
+    records = records.persist(StorageLevel.MEMORY_AND_DISK)
     roles = cb.file_roles(records)
     cb.require_complete_roles(roles)
-    cells = cb.cube_cells(records, roles)
+    cells = cb.cube_cells(records, roles).persist(StorageLevel.MEMORY_AND_DISK)
     cb.require_decodable(cells)
     return cells
 
@@ -34,7 +37,7 @@ def _cells(spark: SparkSession, tables_dir: str, cube_name: str) -> DataFrame:
 def telework_estimates_clean(spark: SparkSession, tables_dir: str, check_totals: bool = True) -> DataFrame:
     cells = _cells(spark, tables_dir, cb.TELEWORK)
     cb.require_telework_cells(cells)
-    estimates = cb.telework_estimates(cells)
+    estimates = cb.telework_estimates(cells).persist(StorageLevel.MEMORY_AND_DISK)
     if check_totals:
         cb.require_control_totals(estimates, Tables(spark, tables_dir).control_totals)
     return estimates
@@ -43,7 +46,7 @@ def telework_estimates_clean(spark: SparkSession, tables_dir: str, check_totals:
 def occupation_series_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     cells = _cells(spark, tables_dir, cb.OCCUPATION)
     cb.require_occupation_cells(cells)
-    return cb.occupation_series(cells)
+    return cb.occupation_series(cells).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def symbol_decode(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,21 +11,38 @@ from wavestat.sources.crosswalk import load_size_labels
 from wavestat.sources.tables import Tables
 
 
-def dim_period(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rc = survey.respondents(spark, tables_dir)
-    return st.dim_period(rc.select("wave"), cubes.telework_estimates_clean(spark, tables_dir).select("year"),
-                         cubes.occupation_series_clean(spark, tables_dir))
+def _inputs(spark: SparkSession, tables_dir: str):
+    """Clean respondent, telework and occupation tables, validated once for one job."""
+    return (survey.respondents(spark, tables_dir), cubes.telework_estimates_clean(spark, tables_dir),
+            cubes.occupation_series_clean(spark, tables_dir))
 
 
-def _states(spark, tables_dir) -> DataFrame:
-    tw = cubes.telework_estimates_clean(spark, tables_dir)
-    occ = cubes.occupation_series_clean(spark, tables_dir)
+def _states(tw: DataFrame, occ: DataFrame) -> DataFrame:
     return tw.filter("level = 'state'").select("territory_code", "territory_name").unionByName(
         occ.select("territory_code", "territory_name"))
 
 
+def _dims(spark: SparkSession, tables_dir: str, rc: DataFrame, tw: DataFrame, occ: DataFrame) -> dict[str, DataFrame]:
+    return {
+        "dim_period": st.dim_period(rc.select("wave"), tw.select("year"), occ),
+        "dim_geography": st.dim_geography(rc.select("country"), _states(tw, occ)),
+        "dim_category": st.dim_category(survey.mode_rules(spark, tables_dir)),
+        "dim_size_band": st.dim_size_band(load_size_labels(Tables(spark, tables_dir).org_size_labels)),
+        "dim_profile": st.dim_profile(rc),
+        "dim_modality": st.dim_modality(tw),
+        "dim_activity": st.dim_activity(occ),
+    }
+
+
+def dim_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rc = survey.respondents(spark, tables_dir)
+    return st.dim_period(rc.select("wave"), cubes.telework_estimates_clean(spark, tables_dir).select("year"),
+                         cubes.occupation_series_clean(spark, tables_dir))
+
+
 def dim_geography(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return st.dim_geography(survey.respondents(spark, tables_dir).select("country"), _states(spark, tables_dir))
+    tw, occ = cubes.telework_estimates_clean(spark, tables_dir), cubes.occupation_series_clean(spark, tables_dir)
+    return st.dim_geography(survey.respondents(spark, tables_dir).select("country"), _states(tw, occ))
 
 
 def dim_category(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,21 +65,13 @@ def dim_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return st.dim_activity(cubes.occupation_series_clean(spark, tables_dir))
 
 
-def surrogate_key(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return st.surrogate_keys(dim_geography(spark, tables_dir), dim_profile(spark, tables_dir),
-                             dim_modality(spark, tables_dir), dim_activity(spark, tables_dir))
+def all_dimensions(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    return _dims(spark, tables_dir, *_inputs(spark, tables_dir))
 
 
-def all_dimensions(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    return {
-        "dim_period": dim_period(spark, tables_dir),
-        "dim_geography": dim_geography(spark, tables_dir),
-        "dim_category": dim_category(spark, tables_dir),
-        "dim_size_band": dim_size_band(spark, tables_dir),
-        "dim_profile": dim_profile(spark, tables_dir),
-        "dim_modality": dim_modality(spark, tables_dir),
-        "dim_activity": dim_activity(spark, tables_dir),
-    }
+def surrogate_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    d = all_dimensions(spark, tables_dir)
+    return st.surrogate_keys(d["dim_geography"], d["dim_profile"], d["dim_modality"], d["dim_activity"])
 
 
 def dimension_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,19 +83,27 @@ def fact_response(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fact_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return st.fact_estimate(cubes.telework_estimates_clean(spark, tables_dir), dim_geography(spark, tables_dir),
-                            dim_modality(spark, tables_dir))
+    rc, tw, occ = _inputs(spark, tables_dir)
+    return st.fact_estimate(tw, st.dim_geography(rc.select("country"), _states(tw, occ)), st.dim_modality(tw))
 
 
 def fact_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return st.fact_series(cubes.occupation_series_clean(spark, tables_dir), dim_period(spark, tables_dir),
-                          dim_geography(spark, tables_dir), dim_activity(spark, tables_dir))
+    rc, tw, occ = _inputs(spark, tables_dir)
+    return st.fact_series(occ, st.dim_period(rc.select("wave"), tw.select("year"), occ),
+                          st.dim_geography(rc.select("country"), _states(tw, occ)), st.dim_activity(occ))
 
 
 def check_fact_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rc = survey.respondents(spark, tables_dir)
-    tw = cubes.telework_estimates_clean(spark, tables_dir)
-    occ = cubes.occupation_series_clean(spark, tables_dir)
-    return (st.fact_integrity("fact_response", rc, fact_response(spark, tables_dir))
-            .unionByName(st.fact_integrity("fact_estimate", tw, fact_estimate(spark, tables_dir)))
-            .unionByName(st.fact_integrity("fact_series", occ, fact_series(spark, tables_dir))))
+    rc, tw, occ = _inputs(spark, tables_dir)
+    d = _dims(spark, tables_dir, rc, tw, occ)
+    rc_raw = _rc_with_raw(spark, tables_dir, ("org_size",))
+    facts = {
+        "fact_response": (rc, st.fact_response(rc_raw, d["dim_category"])),
+        "fact_estimate": (tw, st.fact_estimate(tw, d["dim_geography"], d["dim_modality"])),
+        "fact_series": (occ, st.fact_series(occ, d["dim_period"], d["dim_geography"], d["dim_activity"])),
+    }
+    out = None
+    for name, (source, fact) in facts.items():
+        r = st.fact_integrity(name, source, fact)
+        out = r if out is None else out.unionByName(r)
+    return out
