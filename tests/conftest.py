@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import tempfile
@@ -55,6 +56,7 @@ def duck(small_dir):
 
 
 def _norm(v):
+    v = _instant(v)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
@@ -66,7 +68,14 @@ def _norm(v):
     return v
 
 
+def _instant(v):
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return v
+
+
 def _close(a, b) -> bool:
+    a, b = _instant(a), _instant(b)
     if isinstance(a, float) or isinstance(b, float):
         if a is None or b is None:
             return a is b
