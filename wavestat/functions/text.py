@@ -15,8 +15,12 @@ NULL_SENTINELS = ("", "NA")
 # Left and right single quotation marks, folded to the ASCII apostrophe.
 CURLY_QUOTES = "‘’"
 
-# White space at either end of a value, Unicode-aware, as a Java regex.
-EDGE_WHITESPACE = r"(?U)^\s+|\s+$"
+# Characters with the Unicode White_Space property, stripped from both ends of a value.
+WHITESPACE_CHARS = (
+    "\t\n\u000b\u000c\r \u0085\u00a0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def col_of(c) -> Column:
@@ -46,8 +50,8 @@ def is_filled(c) -> Column:
 
 
 def strip_all(c) -> Column:
-    """Remove all white space (tabs and Unicode spaces included) at both ends."""
-    return F.regexp_replace(col_of(c), EDGE_WHITESPACE, "")
+    """Remove all white space (tabs and Unicode spaces included) at both ends, without a regex."""
+    return F.trim(col_of(c), F.lit(WHITESPACE_CHARS))
 
 
 def strip_to_null(c) -> Column:

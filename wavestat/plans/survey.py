@@ -109,12 +109,29 @@ def quantile_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def respondent_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The clean respondent table after its load guards: every answer mapped, no rule broken."""
+    """The clean respondent table after its load guards: every answer mapped, no rule broken.
+
+    The table is computed once and kept; the unmapped-label guard and the rule
+    check both read that kept result instead of re-reading the landed rows.
+    """
+    from pyspark import StorageLevel
+    from pyspark.sql import functions as F
+
+    from wavestat.functions.text import blank_to_null
     from wavestat.operators.quality import require_no_violations, respondent_rules
 
     t = Tables(spark, tables_dir)
     rules = mode_rules(spark, tables_dir)
-    hz.require_all_mapped(t.survey_responses, rules)
-    rc = hz.respondent_clean(t.survey_responses, rules, load_size_labels(t.org_size_labels))
-    require_no_violations(rc, respondent_rules())
-    return rc
+    rc = hz.respondent_clean(t.survey_responses, rules, load_size_labels(t.org_size_labels), carry=("work_mode",))
+    rc = rc.persist(StorageLevel.MEMORY_AND_DISK)
+    unmapped = (
+        rc.filter(F.col("work_mode").isNull())
+        .groupBy("wave", blank_to_null("raw_work_mode").alias("label")).count()
+        .orderBy("wave", "label").limit(50).collect()
+    )
+    if unmapped:
+        listed = "; ".join(f"{r['wave']}: {r['label']!r} x{r['count']}" for r in unmapped)
+        raise ValueError(f"work-mode answers without a crosswalk rule: {listed}")
+    clean = rc.drop("raw_work_mode")
+    require_no_violations(clean, respondent_rules())
+    return clean
