@@ -49,7 +49,12 @@ RAW_ANSWER_COLUMNS = [
 
 
 def distinct_responses(responses: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """One row per (wave, response_id); rows sharing that key are copies."""
+    """One row per (wave, response_id); rows sharing that key are copies.
+
+    De-duplicating on the key (not on whole rows) lets the optimizer prune
+    every column a consumer does not use out of the scan and the shuffle, and
+    keeps exactly one row per key even if copies ever differed.
+    """
     if columns is not None:
         keep = list(dict.fromkeys(RESPONSE_KEY + columns))
         responses = responses.select(*keep)
