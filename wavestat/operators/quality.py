@@ -273,10 +273,9 @@ def check_key_scope(responses: DataFrame) -> DataFrame:
         F.count_if(F.col("waves") > 1).alias("shared_ids"),
     )
     any_shared = F.max(F.col("shared_ids")).over(Window.partitionBy(F.lit(1))) > 0
-    no_conflict = F.max(F.col("conflicting_ids")).over(Window.partitionBy(F.lit(1))) == 0
     return agg.select(
         "wave", "rows", "distinct_ids", (F.col("rows") - F.col("distinct_ids")).alias("repeated_rows"),
-        "conflicting_ids", "shared_ids", _verdict((F.col("conflicting_ids") == 0) & any_shared & no_conflict).alias("verdict"),
+        "conflicting_ids", "shared_ids", _verdict((F.col("conflicting_ids") == 0) & any_shared).alias("verdict"),
     )
 
 
