@@ -17,7 +17,7 @@ _MODULES = {
         "rate_transfer", "scenario_sizing", "concentration_share",
     ],
     checks: [
-        "question_presence_grid", "multiselect_detection", "survey_csv_headers", "column_question_match", "check_column_presence",
+        "question_presence_grid", "multiselect_detection", "survey_csv_headers", "survey_csv_ingest", "wave_union", "column_question_match", "check_column_presence",
         "landing_file_audit", "rule_violations", "check_null_rate", "check_conditional_nulls",
         "check_structural_absence", "check_option_drift", "check_category_coverage", "check_encoding",
         "check_format", "check_key_scope", "check_summary_stats", "check_subsample_size", "check_domain",

@@ -207,3 +207,35 @@ def scoped_sync_merge(spark, tables_dir):
     target = q.latest_per_check(events.filter(F.col("executed_at") < cutoff))
     source = q.latest_per_check(events.filter((F.col("executed_at") >= cutoff) & (F.col("layer") == SYNC_SCOPE_LAYER)))
     return q.scoped_sync_merge(target, source, F.col("layer") == SYNC_SCOPE_LAYER)
+
+
+# Header names of the CSV exports and the survey field each one answers.
+EXPORT_FIELDS = {
+    "RespId": "response_id", "Branch": "main_branch", "EmployStatus": "employment", "WorkMode": "work_mode",
+    "Nation": "country", "CompanySize": "org_size", "RoleType": "dev_type", "CodingYears": "years_code",
+    "PayUSD": "comp_usd", "JobScore": "job_sat", "ToolsHaveUsed": "tools_used", "Comments": "comments",
+}
+
+
+def survey_csv_ingest(spark, tables_dir, loaded_at_epoch: float = 0.0, batch_id: str = "csv-ingest"):
+    """Scan the accepted landed CSV exports as all-text rows, tagged with wave and landing audit columns."""
+    from wavestat.operators.store import stamp_audit
+    from wavestat.session import new_run_folder
+
+    t = Tables(spark, tables_dir)
+    headers = landing.accepted_csv_headers(t.landing_files)
+    accepted = t.landing_files.join(headers.select("file_id", "wave").distinct(), "file_id", "inner")
+    folder = landing.materialize_landed_files(accepted.select("file_id", "content"), new_run_folder(spark, "landing_csv"))
+    rows = landing.scan_csv_exports(spark, folder, headers)
+    waves = accepted.select(F.col("file_id").cast("string").alias("_fid"), "wave", F.col("path").alias("landed_path"))
+    fid = F.regexp_extract("source_file", r"file_id=([0-9]+)", 1)
+    tagged = rows.withColumn("_fid", fid).join(F.broadcast(waves), "_fid", "inner").drop("_fid")
+    return stamp_audit(tagged, "survey_export", loaded_at_epoch, batch_id, F.col("landed_path")).drop("landed_path")
+
+
+def wave_union(spark, tables_dir):
+    """The CSV exports of every wave projected onto the survey fields; a field a wave lacks is NULL."""
+    rows = survey_csv_ingest(spark, tables_dir)
+    cols = [F.col(f"`{src}`").alias(dst) if src in rows.columns else F.lit(None).cast("string").alias(dst)
+            for src, dst in EXPORT_FIELDS.items()]
+    return rows.select("wave", *cols, "source_file")
