@@ -23,7 +23,8 @@ def test_headers_are_split_outside_quotes_and_bom_dropped(spark):
 
 
 def test_case_colliding_headers_and_pointer_stubs_are_not_accepted(spark):
-    stub = "version https://example.test/spec/v1\n" + "x" * (134 - 38)
+    # A made-up large-file pointer stub of exactly 134 bytes.
+    stub = ("version https://example.test/spec/v1\n" + "x" * 200)[:134]
     files = landed(spark, [
         (1, "landing/csv/wave_2021/a.csv", "RespId,PayUSD\r\n1,2\r\n"),
         (2, "landing/csv/wave_2022/b.csv", "RespId,PayUSD,payusd\r\n1,2,3\r\n"),
