@@ -100,7 +100,9 @@ def standardized_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def effect_size(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rc = respondents(spark, tables_dir)
+    from pyspark import StorageLevel
+
+    rc = respondents(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
     return est.effect_size(est.score_summary(rc), est.standardized_mean(rc))
 
 
