@@ -18,7 +18,18 @@ from pyspark.sql import functions as F
 
 from wavestat.operators.harmonize import RESPONSE_KEY, attach_mode_rules, employed_flag, mode_label, self_employed_flag
 
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+DEFAULT_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_backed_state(spark: SparkSession) -> None:
+    """The de-duplication state holds every key seen, so keep it in RocksDB (on disk) rather than the JVM heap.
+
+    An explicitly chosen provider is left alone; only the in-memory default is replaced.
+    """
+    if spark.conf.get(STATE_STORE_KEY, DEFAULT_STATE_STORE) == DEFAULT_STATE_STORE:
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
 
 
 def _paths(folder: str) -> dict[str, str]:
@@ -29,6 +40,7 @@ def start_mode_counts(spark: SparkSession, source_dir: str, schema, rules: DataF
                       files_per_batch: int = 1, available_now: bool = True):
     """Start (or resume, from the progress saved in ``folder``) the running-count stream."""
     paths = _paths(folder)
+    use_disk_backed_state(spark)
     stream = (
         spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
         .select(*RESPONSE_KEY, "employment", "work_mode")
