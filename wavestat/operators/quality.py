@@ -568,11 +568,17 @@ def check_hierarchy_sum(series: DataFrame, tolerance: float = 5.5) -> DataFrame:
 
 def check_cross_source_gap(estimates: DataFrame, series: DataFrame, year: int = 2024, period: str = "202404") -> DataFrame:
     """Gap between the two cubes' employed totals over states for the same period (never added)."""
-    a = estimates.filter((F.col("level") == "state") & (F.col("modality_code") == "8801") & (F.col("year") == year)).agg(
-        F.count("persons_k").alias("states_a"), F.sum("persons_k").alias("total_a"), F.lit(1).alias("k"))
-    b = series.filter((F.col("activity_code") == "7100") & (F.col("period_code") == period)).agg(
-        F.count("persons_k").alias("states_b"), F.sum("persons_k").alias("total_b"), F.lit(1).alias("k"))
-    j = a.join(b, "k", "inner")
+    a = estimates.filter((F.col("level") == "state") & (F.col("modality_code") == "8801") & (F.col("year") == year)).select(
+        F.lit("a").alias("side"), "persons_k")
+    b = series.filter((F.col("activity_code") == "7100") & (F.col("period_code") == period)).select(
+        F.lit("b").alias("side"), "persons_k")
+    # One global aggregate over both sources, tagged by side, so the totals meet without a join.
+    j = a.unionByName(b).agg(
+        F.count(F.when(F.col("side") == "a", F.col("persons_k"))).alias("states_a"),
+        F.count(F.when(F.col("side") == "b", F.col("persons_k"))).alias("states_b"),
+        F.sum(F.when(F.col("side") == "a", F.col("persons_k"))).alias("total_a"),
+        F.sum(F.when(F.col("side") == "b", F.col("persons_k"))).alias("total_b"),
+    )
     gap = F.col("total_a") - F.col("total_b")
     return j.select("states_a", "states_b", "total_a", "total_b", gap.alias("gap"),
                     (F.lit(100.0) * F.try_divide(gap, F.col("total_b"))).alias("gap_pct"))

@@ -293,13 +293,18 @@ def fact_integrity(name: str, source: DataFrame, fact: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.count_if(any_null).alias("nulls"), F.count_if(any_unknown).alias("unknowns"),
         F.count_if(any_ni).alias("nis"),
     )
-    f = per_grain.agg(
+    # Fact and source rows meet in one global aggregate over a tagged union rather than a join.
+    grain_rows = per_grain.select(
+        F.lit(0).alias("src"), "n", "nulls", "unknowns", "nis", F.lit(1).alias("grains"))
+    source_rows = source.select(
+        F.lit(1).alias("src"), F.lit(0).cast("bigint").alias("n"), F.lit(0).cast("bigint").alias("nulls"),
+        F.lit(0).cast("bigint").alias("unknowns"), F.lit(0).cast("bigint").alias("nis"), F.lit(0).alias("grains"))
+    j = grain_rows.unionByName(source_rows).agg(
+        F.sum("src").cast("bigint").alias("source_rows"),
         F.sum("n").cast("bigint").alias("fact_rows"), F.sum("nulls").cast("bigint").alias("null_keys"),
         F.sum("unknowns").cast("bigint").alias("unknown_keys"), F.sum("nis").cast("bigint").alias("not_informed_keys"),
-        (F.sum("n") - F.count(F.lit(1))).cast("bigint").alias("grain_repeats"), F.lit(1).alias("k"),
+        (F.sum("n") - F.sum("grains")).cast("bigint").alias("grain_repeats"),
     )
-    s = source.agg(F.count(F.lit(1)).alias("source_rows"), F.lit(1).alias("k"))
-    j = s.join(f, "k", "inner")
     ok = (F.col("source_rows") == F.col("fact_rows")) & (F.col("null_keys") == 0) & (F.col("unknown_keys") == 0) & (
         F.col("grain_repeats") == 0)
     return j.select(F.lit(name).alias("fact"), "source_rows", F.coalesce("fact_rows", F.lit(0)).alias("fact_rows"),
