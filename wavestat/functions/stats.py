@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wavestat.functions.numbers import ratio
 from wavestat.functions.text import col_of
 
 # Two-sided 95% normal quantile used by every interval.
@@ -124,7 +123,3 @@ def is_label_text(v) -> Column:
     """A cube value that is neither a number nor a known symbol: the label row's text."""
     s = F.trim(col_of(v))
     return F.coalesce(~(s.rlike(PUBLISHED_NUMBER) | s.isin(*KNOWN_SYMBOLS)), F.lit(True))
-
-
-def share_of(numerator, denominator) -> Column:
-    return F.lit(100.0) * ratio(numerator, denominator)

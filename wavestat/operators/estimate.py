@@ -28,7 +28,6 @@ SCENARIO_BOTH_EMPLOYED = "both_as_employed"
 SCENARIO_BOTH_SELF = "both_as_self_employed"
 STRATUM_EMPLOYED = "Employed"
 STRATUM_SELF = "Self-employed"
-STRATUM_BOTH = "Both"
 STRATUM_ALL = "All"
 
 REFERENCE_WAVE = 2024

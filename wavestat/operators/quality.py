@@ -29,7 +29,6 @@ from wavestat.operators.harmonize import (
     RAW_ANSWER_COLUMNS,
     RESPONSE_KEY,
     distinct_responses,
-    mode_label,
 )
 from wavestat.operators.quantiles import exact_percentiles
 

@@ -31,9 +31,6 @@ from wavestat.sources.crosswalk import load_crosswalk, load_size_labels, survey_
 from wavestat.sources.cube_json import cube_records, require_valid_shape
 from wavestat.sources.tables import INPUT_TABLES, Tables
 
-LEDGER_COLUMNS = ["run_id", "check_id", "layer", "table_name", "attribute", "dimension", "verdict", "measured",
-                  "expected", "rows_affected", "severity", "executed_at"]
-
 # Column comments written with the clean respondent table.
 RESPONDENT_COMMENTS = {
     "wave": "Survey edition (year).",

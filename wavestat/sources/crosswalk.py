@@ -8,7 +8,6 @@ optimizer knows to be tiny and broadcasts without a further size check.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Wave text meaning "every wave".
@@ -99,8 +98,3 @@ def load_size_labels(raw_sizes: DataFrame) -> DataFrame:
     typed = [(r[0], r[1], None if r[2] is None else int(r[2]),
               None if r[3] is None else int(r[3]), None if r[4] is None else int(r[4])) for r in rows]
     return raw_sizes.sparkSession.createDataFrame(typed, SIZE_SCHEMA)
-
-
-def mode_order_lookup(rules: DataFrame) -> DataFrame:
-    """Canonical labels with comparability true only if every rule of the label says so."""
-    return rules.groupBy("canonical_label").agg(F.bool_and("comparable").alias("comparable"))
