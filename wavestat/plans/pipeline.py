@@ -43,6 +43,24 @@ RESPONDENT_COMMENTS = {
 }
 
 
+def cube_rules() -> dict:
+    """NOT NULL, range and key rules checked before a clean cube table is written."""
+    return {
+        "telework_estimates_clean": (
+            [q.not_null("territory_code"), q.not_null("modality_code"), q.not_null("level"), q.not_null("year"),
+             q.check("share_range", F.col("share_pct").isNull() | F.col("share_pct").between(0, 100)),
+             q.check("persons_nonnegative", F.col("persons_k").isNull() | (F.col("persons_k") >= 0))],
+            ["territory_code", "modality_code"],
+        ),
+        "occupation_series_clean": (
+            [q.not_null("territory_code"), q.not_null("period_code"), q.not_null("activity_code"), q.not_null("year"),
+             q.not_null("quarter"), q.check("quarter_range", F.col("quarter").between(1, 4)),
+             q.check("persons_nonnegative", F.col("persons_k").isNull() | (F.col("persons_k") >= 0))],
+            ["territory_code", "period_code", "activity_code"],
+        ),
+    }
+
+
 class Warehouse:
     """Named Parquet tables under one folder, written as full replaces and read back by name."""
 
@@ -72,10 +90,10 @@ def default_root(spark: SparkSession) -> str:
 
 # --- stages ---------------------------------------------------------------------
 
-def stage_raw(wh: Warehouse, t: Tables) -> None:
+def stage_raw(wh: Warehouse, t: Tables, run_id: str = "local-run", loaded_at_epoch: float = 0.0) -> None:
     records = cube_records(t.cube_files)
     require_valid_shape(records)
-    wh.save("cube_raw_load", records)
+    wh.save("cube_raw_load", store.stamp_audit(records, "statistics_api", loaded_at_epoch, run_id, F.col("path")))
     wh.save("survey_csv_headers", landing.accepted_csv_headers(t.landing_files))
 
 
@@ -99,7 +117,9 @@ def stage_clean(wh: Warehouse, t: Tables, crosswalk: DataFrame) -> None:
         cb.require_decodable(cells)
         checks(cells)
         name = "telework_estimates_clean" if cube_name == cb.TELEWORK else "occupation_series_clean"
-        wh.save(name, build(cells))
+        rules, key = cube_rules()[name]
+        store.guarded_write(build(cells), wh.path(name), rules, key)
+        wh.rows[name] = wh.read(name).count()
     cb.require_control_totals(wh.read("telework_estimates_clean"), t.control_totals)
 
 
@@ -295,7 +315,7 @@ def run_pipeline(spark: SparkSession, tables_dir: str, run_id: str, crosswalk_pa
     crosswalk = t.mode_crosswalk if crosswalk_path is None else spark.read.parquet(crosswalk_path)
     wh = wh or Warehouse(spark, default_root(spark))
     steps: dict[str, Callable[[], object]] = {
-        "raw": lambda: stage_raw(wh, t),
+        "raw": lambda: stage_raw(wh, t, run_id, executed_at_epoch),
         "clean": lambda: stage_clean(wh, t, crosswalk),
         "star": lambda: stage_star(wh, t),
         "quality": lambda: stage_quality(wh, t, run_id, executed_at_epoch),
