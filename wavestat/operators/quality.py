@@ -181,8 +181,21 @@ def _options(responses: DataFrame, column: str) -> DataFrame:
     )
 
 
-def check_option_drift(responses: DataFrame, columns=("work_mode", "org_size")) -> DataFrame:
-    """Each wave's answer options and what changed from the previous wave present."""
+MAX_OPTIONS = 10_000
+
+
+def check_option_drift(responses: DataFrame, columns=("work_mode", "org_size"), max_options: int = MAX_OPTIONS) -> DataFrame:
+    """Each wave's answer options and what changed from the previous wave present.
+
+    Options are gathered into one array per wave, so the columns must be
+    categorical: a column with more than ``max_options`` options in a wave is
+    refused before anything is gathered.
+    """
+    for c in columns:
+        base = distinct_responses(responses, [c]).filter(is_filled(c)).select("wave", c).distinct()
+        too_many = base.groupBy("wave").count().filter(F.col("count") > max_options).limit(1).collect()
+        if too_many:
+            raise ValueError(f"{c} has more than {max_options} options in wave {too_many[0]['wave']}; not a categorical answer")
     opts = None
     for c in columns:
         o = _options(responses, c)
