@@ -139,6 +139,18 @@ def _ledger_row(check_id: str, layer: str, table: str, df: DataFrame, verdict: F
         F.lit("quality").alias("dimension"), "verdict", "measured",
         F.lit(None).cast("string").alias("expected"), "rows_affected", F.lit(severity).alias("severity"),
         F.timestamp_seconds(F.lit(executed_at_epoch)).alias("executed_at"),
+        treatment(F.col("verdict"), F.lit(severity)).alias("treatment"),
+    )
+
+
+def treatment(verdict: F.Column, severity: F.Column) -> F.Column:
+    """What the pipeline does with a check result."""
+    return (
+        F.when(verdict.isin("fail", "review") & (severity == "error"), "blocks later stages")
+        .when(verdict.isin("fail", "review"), "reported for review")
+        .when(verdict == "explained", "kept and flagged")
+        .when(verdict.isin("measured", "recorded"), "recorded for comparison")
+        .otherwise("none")
     )
 
 
