@@ -11,7 +11,6 @@ from wavestat.operators import quality as q
 from wavestat.operators import questionnaire as qn
 from wavestat.plans import cubes, survey
 from wavestat.sources import landing
-from wavestat.sources.crosswalk import load_size_labels
 from wavestat.sources.cube_json import cube_records
 from wavestat.sources.tables import Tables
 
@@ -23,7 +22,7 @@ SYNC_SCOPE_LAYER = "clean"
 def _rc_with_raw(spark: SparkSession, tables_dir: str, carry: tuple) -> DataFrame:
     t = Tables(spark, tables_dir)
     return hz.respondent_clean(t.survey_responses, survey.mode_rules(spark, tables_dir),
-                               load_size_labels(t.org_size_labels), carry=carry)
+                               survey.size_labels(spark, tables_dir), carry=carry)
 
 
 # --- questionnaire and landing ------------------------------------------------

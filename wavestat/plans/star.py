@@ -7,8 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from wavestat.operators import star as st
 from wavestat.plans import cubes, survey
 from wavestat.plans.checks import _rc_with_raw
-from wavestat.sources.crosswalk import load_size_labels
-from wavestat.sources.tables import Tables
 
 
 def _inputs(spark: SparkSession, tables_dir: str):
@@ -27,7 +25,7 @@ def _dims(spark: SparkSession, tables_dir: str, rc: DataFrame, tw: DataFrame, oc
         "dim_period": st.dim_period(rc.select("wave"), tw.select("year"), occ),
         "dim_geography": st.dim_geography(rc.select("country"), _states(tw, occ)),
         "dim_category": st.dim_category(survey.mode_rules(spark, tables_dir)),
-        "dim_size_band": st.dim_size_band(load_size_labels(Tables(spark, tables_dir).org_size_labels)),
+        "dim_size_band": st.dim_size_band(survey.size_labels(spark, tables_dir)),
         "dim_profile": st.dim_profile(rc),
         "dim_modality": st.dim_modality(tw),
         "dim_activity": st.dim_activity(occ),
@@ -50,7 +48,7 @@ def dim_category(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dim_size_band(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return st.dim_size_band(load_size_labels(Tables(spark, tables_dir).org_size_labels))
+    return st.dim_size_band(survey.size_labels(spark, tables_dir))
 
 
 def dim_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

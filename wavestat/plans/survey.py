@@ -12,18 +12,40 @@ from pyspark.sql import DataFrame, SparkSession
 from wavestat.operators import estimate as est
 from wavestat.operators import harmonize as hz
 from wavestat.sources.crosswalk import load_crosswalk, load_size_labels, survey_waves
-from wavestat.sources.tables import Tables
+from wavestat.sources.tables import Tables, table_stamp
+
+
+# Validated configuration per (application, tables folder, state of the tables it was built from).
+_CONFIG_CACHE: dict = {}
+
+
+def _cached(spark: SparkSession, tables_dir: str, what: str, names: tuple, build):
+    key = (spark.sparkContext.applicationId, tables_dir, what, table_stamp(spark, tables_dir, names))
+    if key not in _CONFIG_CACHE:
+        _CONFIG_CACHE[key] = build()
+    return _CONFIG_CACHE[key]
 
 
 def mode_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The validated crosswalk, built once per session while the crosswalk and the survey are unchanged.
+
+    Building it scans the survey's wave column to copy wildcard rules to every
+    wave; jobs of one session share that work instead of repeating the scan.
+    """
+    t = Tables(spark, tables_dir)
+    return _cached(spark, tables_dir, "mode_rules", ("mode_crosswalk", "survey_responses"),
+                   lambda: load_crosswalk(t.mode_crosswalk, survey_waves(t.survey_responses)))
+
+
+def size_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return load_crosswalk(t.mode_crosswalk, survey_waves(t.survey_responses))
+    return _cached(spark, tables_dir, "size_labels", ("org_size_labels",), lambda: load_size_labels(t.org_size_labels))
 
 
 def respondents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The clean respondent table as a lazy plan (validated crosswalk, no write)."""
     t = Tables(spark, tables_dir)
-    return hz.respondent_clean(t.survey_responses, mode_rules(spark, tables_dir), load_size_labels(t.org_size_labels))
+    return hz.respondent_clean(t.survey_responses, mode_rules(spark, tables_dir), size_labels(spark, tables_dir))
 
 
 # --- harmonisation ---------------------------------------------------------
@@ -124,7 +146,7 @@ def respondent_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     t = Tables(spark, tables_dir)
     rules = mode_rules(spark, tables_dir)
-    rc = hz.respondent_clean(t.survey_responses, rules, load_size_labels(t.org_size_labels), carry=("work_mode",))
+    rc = hz.respondent_clean(t.survey_responses, rules, size_labels(spark, tables_dir), carry=("work_mode",))
     rc = rc.persist(StorageLevel.MEMORY_AND_DISK)
     unmapped = (
         rc.filter(F.col("work_mode").isNull())
