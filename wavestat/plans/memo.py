@@ -1,0 +1,21 @@
+"""Results shared by the jobs of one session while the tables they come from are unchanged.
+
+A validated configuration or a validated clean table is built once and reused
+by later jobs of the same Spark application; the key includes the
+file-system state of its source tables, so any change to them rebuilds it.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+from wavestat.sources.tables import table_stamp
+
+_CACHE: dict = {}
+
+
+def shared(spark: SparkSession, tables_dir: str, what: str, sources: tuple, build):
+    key = (spark.sparkContext.applicationId, tables_dir, what, table_stamp(spark, tables_dir, sources))
+    if key not in _CACHE:
+        _CACHE[key] = build()
+    return _CACHE[key]

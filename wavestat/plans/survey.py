@@ -12,18 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from wavestat.operators import estimate as est
 from wavestat.operators import harmonize as hz
 from wavestat.sources.crosswalk import load_crosswalk, load_size_labels, survey_waves
-from wavestat.sources.tables import Tables, table_stamp
-
-
-# Validated configuration per (application, tables folder, state of the tables it was built from).
-_CONFIG_CACHE: dict = {}
-
-
-def _cached(spark: SparkSession, tables_dir: str, what: str, names: tuple, build):
-    key = (spark.sparkContext.applicationId, tables_dir, what, table_stamp(spark, tables_dir, names))
-    if key not in _CONFIG_CACHE:
-        _CONFIG_CACHE[key] = build()
-    return _CONFIG_CACHE[key]
+from wavestat.plans.memo import shared
+from wavestat.sources.tables import Tables
 
 
 def mode_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,13 +23,13 @@ def mode_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     wave; jobs of one session share that work instead of repeating the scan.
     """
     t = Tables(spark, tables_dir)
-    return _cached(spark, tables_dir, "mode_rules", ("mode_crosswalk", "survey_responses"),
+    return shared(spark, tables_dir, "mode_rules", ("mode_crosswalk", "survey_responses"),
                    lambda: load_crosswalk(t.mode_crosswalk, survey_waves(t.survey_responses)))
 
 
 def size_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return _cached(spark, tables_dir, "size_labels", ("org_size_labels",), lambda: load_size_labels(t.org_size_labels))
+    return shared(spark, tables_dir, "size_labels", ("org_size_labels",), lambda: load_size_labels(t.org_size_labels))
 
 
 def respondents(spark: SparkSession, tables_dir: str) -> DataFrame:
