@@ -287,8 +287,8 @@ def _score_population(rc: DataFrame, waves=SCORE_WAVES) -> DataFrame:
     )
 
 
-def score_summary(rc: DataFrame, waves=SCORE_WAVES) -> DataFrame:
-    """Satisfaction by wave and work mode: mean, spread, exact quartiles and band shares."""
+def score_moments(rc: DataFrame, waves=SCORE_WAVES) -> DataFrame:
+    """Satisfaction by wave and work mode: n, mean, spread and low, middle and high shares (one aggregation)."""
     pop = _score_population(rc, waves)
     s = F.col("job_satisfaction")
     moments = pop.groupBy("wave", "work_mode").agg(
@@ -299,16 +299,23 @@ def score_summary(rc: DataFrame, waves=SCORE_WAVES) -> DataFrame:
         F.count_if((s > SCORE_LOW_MAX) & (s <= SCORE_MID_MAX)).alias("mid"),
         F.count_if(s > SCORE_MID_MAX).alias("high"),
     )
-    quart = exact_percentiles(pop, ["wave", "work_mode"], "job_satisfaction", [0.25, 0.5, 0.75], ["p25", "p50", "p75"])
-    joined = moments.join(quart.drop("n"), ["wave", "work_mode"], "left")
-    return joined.select(
+    return moments.select(
         "wave", "work_mode", "n", "mean", "sd",
         F.try_divide(F.col("sd"), F.sqrt(F.col("n").cast("double"))).alias("se"),
-        "p25", "p50", "p75",
         pct("low", "n").alias("low_pct"), pct("mid", "n").alias("mid_pct"), pct("high", "n").alias("high_pct"),
     )
 
 
+def score_summary(rc: DataFrame, waves=SCORE_WAVES) -> DataFrame:
+    """Satisfaction by wave and work mode: mean, spread, exact quartiles and band shares."""
+    pop = _score_population(rc, waves)
+    quart = exact_percentiles(pop, ["wave", "work_mode"], "job_satisfaction", [0.25, 0.5, 0.75], ["p25", "p50", "p75"])
+    joined = score_moments(rc, waves).join(quart.drop("n"), ["wave", "work_mode"], "left")
+    return joined.select(
+        "wave", "work_mode", "n", "mean", "sd", "se", "p25", "p50", "p75", "low_pct", "mid_pct", "high_pct",
+    )
+
+
 def standardized_mean(rc: DataFrame, waves=SCORE_WAVES) -> DataFrame:
     """Mean satisfaction per work mode standardised to the wave's own experience-band mix.
 
@@ -329,7 +336,10 @@ def standardized_mean(rc: DataFrame, waves=SCORE_WAVES) -> DataFrame:
 
 
 def effect_size(summary: DataFrame, standardized: DataFrame, baseline: str = ON_SITE) -> DataFrame:
-    """Gaps to the baseline work mode of the same wave, with Cohen's d on raw and standardised means."""
+    """Gaps to the baseline work mode of the same wave, with Cohen's d on raw and standardised means.
+
+    ``summary`` needs n, mean, sd and high_pct per (wave, work_mode): ``score_moments`` is enough.
+    """
     both = summary.join(standardized, ["wave", "work_mode"], "inner")
     base = both.filter(F.col("work_mode") == baseline).select(
         "wave",

@@ -115,7 +115,7 @@ def effect_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     from pyspark import StorageLevel
 
     rc = respondents(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    return est.effect_size(est.score_summary(rc), est.standardized_mean(rc))
+    return est.effect_size(est.score_moments(rc), est.standardized_mean(rc))
 
 
 def quantile_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
