@@ -62,11 +62,20 @@ def export_csv(df: DataFrame, folder: str) -> DataFrame:
 
 
 def snapshot_diff(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Two-way multiset difference: rows in surplus on each side, repeated as often as they are."""
-    added = new.exceptAll(old).withColumn("side", F.lit("added"))
-    removed = old.exceptAll(new).withColumn("side", F.lit("removed"))
-    both = added.unionByName(removed)
-    return both.select("side", *[c for c in new.columns])
+    """Two-way multiset difference: rows in surplus on each side, repeated as often as they are.
+
+    Both snapshots are tagged and grouped by the whole row once (NULL equal to
+    NULL), so the comparison is a single shuffle rather than one per direction.
+    """
+    cols = list(new.columns)
+    tagged = new.select(*cols, F.lit(1).alias("_new"), F.lit(0).alias("_old")).unionByName(
+        old.select(*cols, F.lit(0).alias("_new"), F.lit(1).alias("_old")))
+    counts = tagged.groupBy(*cols).agg(F.sum("_new").alias("_n"), F.sum("_old").alias("_o"))
+    surplus = counts.filter(F.col("_n") != F.col("_o")).select(
+        F.when(F.col("_n") > F.col("_o"), "added").otherwise("removed").alias("side"), *cols,
+        F.abs(F.col("_n") - F.col("_o")).cast("int").alias("_copies"),
+    )
+    return surplus.select("side", *cols, F.explode(F.array_repeat(F.lit(1), F.col("_copies"))).alias("_k")).drop("_k")
 
 
 def table_fingerprint(name: str, df: DataFrame, ignore: tuple = ()) -> DataFrame:
