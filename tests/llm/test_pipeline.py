@@ -12,7 +12,8 @@ from tests.llm.conftest import SCHEMA
 def test_stages(spark, documents, corpus):
     folder = tempfile.mkdtemp(prefix="corpus-")
     documents.write.parquet(os.path.join(folder, "documents.parquet"))
-    passage = " ".join(next(t for i, t, *_ in corpus if i == 1).split()[:12])
+    leaked, text = next((i, t) for i, t, *_ in corpus if 7 < i < 20 and len(t.split()) > 40)
+    passage = " ".join(text.split()[:12])
     spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(os.path.join(folder, "benchmark.parquet"))
     docs, left = documents, {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
@@ -21,7 +22,7 @@ def test_stages(spark, documents, corpus):
         left[name] = {r[0] for r in docs.select("doc_id").collect()}
     assert left["language"] == {i for i, *_ in corpus} - {200, 201, 202, 204, 211}
     assert not left["near_duplicates"] & set(range(80, 100)) and 5 in left["near_duplicates"]
-    assert 1 not in left["decontamination"] and left["near_duplicates"] - left["decontamination"] <= {1}
+    assert left["near_duplicates"] - left["decontamination"] == {leaked}
     assert left["mixture"] <= left["decontamination"]
     final = corpus_pipeline.run(spark, folder)
     assert final.columns == [*documents.columns, "shard", "slot"]
