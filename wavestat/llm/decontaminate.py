@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wavestat.llm.bytescan import LOWER, PLAIN_WORDS, Texts, covered, run_hashes, slices, word_hashes, words
 from wavestat.llm.tables import materialise
 
-BLOCK_BYTES = 8 << 20
+BLOCK_WORDS = 3_000_000
 RARE_TERMS = 3
 
 
@@ -39,17 +39,24 @@ def build_index(documents: DataFrame, id: str = "doc_id", text: str = "text") ->
         number = 0
         none = lambda n, kind: pa.nulls(n, kind)
         for batch in batches:
-            for first, last, texts in slices(batch.column(1), BLOCK_BYTES):
+            waiting, first = [], 0
+            for _, last, texts in slices(batch.column(1)):
+                waiting.append(terms(texts))
+                if last < batch.num_rows and sum(len(t) for t, _ in waiting) < BLOCK_WORDS:
+                    continue
                 block = f"{TaskContext.get().partitionId()}-{number}"
                 number += 1
-                spelt, begins = terms(texts)
-                order = np.argsort(spelt, kind="stable")
+                spelt = np.concatenate([t for t, _ in waiting])
+                counts = np.concatenate([np.diff(begins) for _, begins in waiting])
+                waiting = []
+                order = np.argsort(spelt, kind="stable").astype(np.int32)
                 ranked = spelt[order]
                 starts = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1])) if len(ranked) else np.zeros(0, np.int64)
-                lists = pa.ListArray.from_arrays(pa.array(np.append(starts, len(ranked)), pa.int32()), pa.array(order.astype(np.int32)))
+                lists = pa.ListArray.from_arrays(pa.array(np.append(starts, len(ranked)), pa.int32()), pa.array(order))
                 n, m = last - first, len(starts)
-                yield pa.RecordBatch.from_arrays([pa.array([block] * n), none(n, pa.int64()), none(n, pa.list_(pa.int32())), batch.column(0).slice(first, n), pa.array(begins[:-1], pa.int64()), pa.array(np.diff(begins), pa.int64())], names)
+                yield pa.RecordBatch.from_arrays([pa.array([block] * n), none(n, pa.int64()), none(n, pa.list_(pa.int32())), batch.column(0).slice(first, n), pa.array(np.cumsum(counts) - counts, pa.int64()), pa.array(counts, pa.int64())], names)
                 yield pa.RecordBatch.from_arrays([pa.array([block] * m, pa.string()), pa.array(ranked[starts].view(np.int64)), lists, none(m, pa.int64()), none(m, pa.int64()), none(m, pa.int64())], names)
+                first = last
 
     names = ["block", "term", "positions", "id", "first", "n_words"]
     rows = documents.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
@@ -82,18 +89,23 @@ def candidates(index: DataFrame, wanted: DataFrame, slack: int) -> DataFrame:
     """
     postings = index.where("term is not null").select("block", "term", "positions")
     places = wanted.select("phrase", F.posexplode("terms").alias("offset", "term"))
-    frequency = postings.join(places.select("term").distinct(), "term").groupBy("term").agg(F.sum(F.size("positions")).alias("frequency"))
-    rank = F.row_number().over(Window.partitionBy("phrase").orderBy("frequency", "offset"))
+    # Small tables are written first, so that their known size lets the postings stay where they are.
+    frequency = postings.join(materialise(places.select("term").distinct(), "postings"), "term").groupBy("term").agg(F.sum(F.size("positions")).alias("frequency"))
+    phrase = Window.partitionBy("phrase")
+    ranked = places.join(frequency, "term", "left").withColumn("rank", F.row_number().over(phrase.orderBy("frequency", "offset")))
     # A phrase with a term that no text has cannot occur.
-    known = places.join(frequency, "term", "left").withColumn("rank", rank).withColumn("rarest", F.min(F.coalesce("frequency", F.lit(0))).over(Window.partitionBy("phrase")))
-    probes = materialise(known.where((F.col("rarest") > 0) & (F.col("rank") <= RARE_TERMS)).select("phrase", "offset", "term", F.max("rank").over(Window.partitionBy("phrase")).alias("probes")), "postings")
-
-    starts = postings.join(probes, "term").withColumn("position", F.explode("positions")).withColumn("start", F.col("position") - F.col("offset"))
-    # Starts up to the slack apart share one of two overlapping bins.
-    bin = F.floor(F.col("start") / (slack + 1))
-    binned = starts.select("block", "phrase", "offset", "probes", "start", F.explode(F.array(bin, bin - 1) if slack else F.array(bin)).alias("bin"))
-    met = binned.groupBy("block", "phrase", "bin").agg(F.count_distinct("offset").alias("n"), F.first("probes").alias("probes"), F.collect_set("start").alias("starts")).where("n = probes")
-    met = met.select("block", "phrase", F.explode("starts").alias("start")).distinct()
+    known = ranked.withColumn("rarest", F.min(F.coalesce("frequency", F.lit(0))).over(phrase)).where((F.col("rarest") > 0) & (F.col("rank") <= RARE_TERMS))
+    probes = materialise(known.select("phrase", "offset", "term", "rank"), "postings")
+    lists = materialise(postings.join(materialise(probes.select("term").distinct(), "postings"), "term"), "postings")
+
+    # The rarest term proposes places; the lists of the next ones, shifted by their offsets, must agree.
+    met = lists.join(probes.where("rank = 1"), "term").select("block", "phrase", "offset", F.explode("positions").alias("position"))
+    met = met.select("block", "phrase", (F.col("position") - F.col("offset")).alias("start"))
+    for rank in range(2, RARE_TERMS + 1):
+        own = probes.where(F.col("rank") == rank).select("phrase", "offset", "term")
+        due = met.join(own, "phrase", "left")
+        agrees = F.exists("positions", lambda p: F.abs(p - F.col("offset") - F.col("start")) <= slack)
+        met = due.join(lists, ["block", "term"], "left").where(F.col("term").isNull() | agrees).select("block", "phrase", "start")
 
     # The text of a place is the last one of its block that begins at or before it.
     place = F.greatest("start", F.lit(0))
@@ -131,7 +143,7 @@ def find_passages(documents: DataFrame, items: DataFrame, length: int = 10, slac
                         if np.array_equal(own[at:at + size], wanted):
                             hit[at:at + size] = True
                             same.add(place["phrase"])
-                        elif slack and np.isin(wanted, own[at:at + size + slack]).all():
+                        elif slack and np.isin(wanted, own[max(0, at - slack):at + size + slack]).all():
                             close.add(place["phrase"])
                     hits.append(int(hit.sum()))
                     exact.append(list(same))
