@@ -67,7 +67,8 @@ def test_streamed_groups_do_not_depend_on_batches():
         batches = lambda: (pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*p)], ["a", "b"]) for p in parts)
         shared = {r for b in repeats._shared_anchors(batches()) for r in zip(*b.to_pydict().values())}
         assert shared == {(7, 2), (8, 2), (9, 2), (1, 4), (2, 4)}
-        later = {r for b in repeats._later_windows(batches()) for r in zip(*b.to_pydict().values())}
+        unknown = (pa.RecordBatch.from_arrays([*b.columns, pa.array([False] * len(b))], ["a", "b", "known"]) for b in batches())
+        later = {r for b in repeats._later_windows(unknown) for r in zip(*b.to_pydict().values())}
         assert later == {(8, 2), (9, 2), (2, 4)}
 
 

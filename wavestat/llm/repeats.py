@@ -66,10 +66,16 @@ def _shared_anchors(batches):
 
 
 def _later_windows(batches):
-    """From rows sorted by window and id: those whose window also starts in a row with a smaller id."""
+    """From rows sorted by window and id: those whose window also starts in a row with a smaller id.
+
+    Rows that are ``known`` to be such ones pass through.
+    """
     window_before = first_before = None
     for batch in batches:
-        window, ids = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+        window, ids, known = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+        if known.any():
+            yield _batch(["id", "window"], ids[known], window[known])
+            window, ids = window[~known], ids[~known]
         if not len(window):
             continue
         new = np.append(True, window[1:] != window[:-1])
@@ -116,11 +122,19 @@ def cut_repeats(documents: DataFrame, window: int = 13, id: str = "doc_id", text
                 ranges = np.searchsorted(owner, np.arange(last - first + 1))
                 chosen = [a + np.flatnonzero(np.isin(own[a:b], wanted[first + i].values.to_numpy())) for i, (a, b) in enumerate(zip(ranges[:-1], ranges[1:]))]
                 chosen = np.concatenate(chosen)
-                yield _batch(["window", "id"], hashes[chosen], ids[first + owner[chosen]])
+                window_, id_ = hashes[chosen], ids[first + owner[chosen]]
+                order = np.lexsort((id_, window_))
+                window_, id_ = window_[order], id_[order]
+                new = np.append(True, window_[1:] != window_[:-1])[:len(order)]
+                firsts = id_[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+                useful = new | (id_ > firsts)
+                yield _batch(["window", "id", "known"], window_[useful], id_[useful], ~new[useful])
 
     # The texts are dealt out by id once; both joins below read that same exchange.
-    candidates = texts.join(marks, "id").where("anchors is not null").select("id", "text", "anchors").mapInArrow(extend, "window long, id long")
-    later = candidates.repartition("window").sortWithinPartitions("window", "id").mapInArrow(_later_windows, "id long, window long")
+    candidates = texts.join(marks, "id").where("anchors is not null").select("id", "text", "anchors").mapInArrow(extend, "window long, id long, known boolean")
+    # Only the first row of a window in each slice has to meet the others, so a passage that very many texts hold is spread out.
+    meeting = F.when(F.col("known"), F.xxhash64("window", "id")).otherwise(F.col("window"))
+    later = candidates.repartition(meeting).sortWithinPartitions("window", "id").mapInArrow(_later_windows, "id long, window long")
     repeated = later.groupBy("id").agg(F.collect_set("window").alias("windows"))
 
     def cut(batches):
