@@ -1,4 +1,4 @@
-"""Shared validated inputs are rebuilt when their source tables change."""
+"""Configuration is validated anew by every job."""
 
 from __future__ import annotations
 
@@ -18,8 +18,7 @@ def test_a_changed_crosswalk_is_revalidated(spark):
     folder = tempfile.mkdtemp(prefix="wavestat-memo-")
     for name in ("survey_responses", "mode_crosswalk", "org_size_labels"):
         spark.read.parquet(table_path(source, name)).write.parquet(table_path(folder, name))
-    rules = survey.mode_rules(spark, folder)
-    assert survey.mode_rules(spark, folder) is rules
+    assert survey.mode_rules(spark, folder).count() >= 18
 
     # Replace the crosswalk with one that lacks a rule: the next job must stop, not reuse the old rules.
     shorter = spark.read.parquet(table_path(source, "mode_crosswalk")).limit(17)

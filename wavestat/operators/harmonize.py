@@ -58,6 +58,8 @@ def distinct_responses(responses: DataFrame, columns: list[str] | None = None) -
     if columns is not None:
         keep = list(dict.fromkeys(RESPONSE_KEY + columns))
         responses = responses.select(*keep)
+        # Copies are equal in every answer, so this is one row per key, and it aggregates by hash without a sort.
+        return responses.distinct()
     return responses.dropDuplicates(RESPONSE_KEY)
 
 
@@ -111,11 +113,11 @@ def respondent_clean(responses: DataFrame, rules: DataFrame, sizes: DataFrame, c
         within_range_or_null(parse_decimal(clean_answer("job_sat")), *SATISFACTION_RANGE).alias("job_satisfaction"),
     )
     with_mode = attach_mode_rules(prepared, rules)
-    size_lookup = F.broadcast(sizes.select(
+    size_lookup = sizes.select(
         F.col("source_label").alias("size_source"),
         F.col("band").alias("org_size_band"),
         F.col("band_rank").cast("int").alias("org_size_rank"),
-    ))
+    )
     with_size = with_mode.join(size_lookup, F.col("size_label") == F.col("size_source"), "left")
     return with_size.select(
         "wave",
@@ -144,9 +146,8 @@ def unmapped_labels(responses: DataFrame, rules: DataFrame) -> DataFrame:
     base = distinct_responses(responses, ["work_mode"]).select(
         F.col("wave").cast("int").alias("wave"),
         blank_to_null("work_mode").alias("label"),
-        mode_label("work_mode").alias("mode_label"),
     )
-    joined = attach_mode_rules(base, rules)
+    joined = attach_mode_rules(base, rules, "label")
     return (
         joined.filter(F.col("rule_wave").isNull())
         .groupBy("wave", "label")
@@ -156,7 +157,7 @@ def unmapped_labels(responses: DataFrame, rules: DataFrame) -> DataFrame:
 
 def require_all_mapped(responses: DataFrame, rules: DataFrame) -> None:
     """Stop the clean load, listing (wave, label, count), when an answer has no rule."""
-    missing = unmapped_labels(responses, rules).orderBy("wave", "label").limit(50).collect()
+    missing = unmapped_labels(responses, rules).orderBy("wave", "label").collect()
     if missing:
         listed = "; ".join(f"{r['wave']}: {r['label']!r} x{r['responses']}" for r in missing)
         raise ValueError(f"work-mode answers without a crosswalk rule: {listed}")

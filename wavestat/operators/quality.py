@@ -174,28 +174,18 @@ def check_structural_absence(responses: DataFrame, grid: DataFrame, qname: str =
 
 
 def _options(responses: DataFrame, column: str) -> DataFrame:
-    base = distinct_responses(responses, [column])
-    vals = base.filter(is_filled(column)).select("wave", F.col(column).alias("v")).distinct()
-    return vals.groupBy("wave").agg(F.array_sort(F.collect_list("v")).alias("options")).withColumn(
-        "column_name", F.lit(column)
-    )
-
+    answer = F.when(is_filled(column), F.col(column))
+    return distinct_responses(responses, [column]).groupBy("wave").agg(
+        F.array_sort(F.collect_set(answer)).alias("options")
+    ).withColumn("column_name", F.lit(column))
 
-MAX_OPTIONS = 10_000
 
-
-def check_option_drift(responses: DataFrame, columns=("work_mode", "org_size"), max_options: int = MAX_OPTIONS) -> DataFrame:
+def check_option_drift(responses: DataFrame, columns=("work_mode", "org_size")) -> DataFrame:
     """Each wave's answer options and what changed from the previous wave present.
 
-    Options are gathered into one array per wave, so the columns must be
-    categorical: a column with more than ``max_options`` options in a wave is
-    refused before anything is gathered.
+    A wave in which nobody answered has no options, and still counts as the
+    previous wave of the next one. Only distinct options are gathered.
     """
-    for c in columns:
-        base = distinct_responses(responses, [c]).filter(is_filled(c)).select("wave", c).distinct()
-        too_many = base.groupBy("wave").count().filter(F.col("count") > max_options).limit(1).collect()
-        if too_many:
-            raise ValueError(f"{c} has more than {max_options} options in wave {too_many[0]['wave']}; not a categorical answer")
     opts = None
     for c in columns:
         o = _options(responses, c)

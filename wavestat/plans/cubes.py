@@ -8,14 +8,10 @@ from pyspark.sql import functions as F
 
 from wavestat.operators import cube as cb
 from wavestat.operators import series as sr
-from wavestat.plans.memo import shared
 from wavestat.plans.survey import respondents
 from wavestat.sources.cube_json import cube_records, require_valid_shape
 from wavestat.sources.tables import Tables
 
-RAW_COLUMNS = ["file_id", "cube_name", "path", "position", "NC", "NN", "MC", "MN", "V",
-               "D1C", "D1N", "D2C", "D2N", "D3C", "D3N", "D4C", "D4N"]
-
 
 def cube_raw_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every element of every cube file as all-text columns with its array position."""
@@ -35,7 +31,8 @@ def _cells(spark: SparkSession, tables_dir: str, cube_name: str) -> DataFrame:
     return cells
 
 
-def _telework(spark: SparkSession, tables_dir: str, check_totals: bool) -> DataFrame:
+def telework_estimates_clean(spark: SparkSession, tables_dir: str, check_totals: bool = True) -> DataFrame:
+    """Validated telework estimates."""
     cells = _cells(spark, tables_dir, cb.TELEWORK)
     cb.require_telework_cells(cells)
     estimates = cb.telework_estimates(cells).persist(StorageLevel.MEMORY_AND_DISK)
@@ -44,23 +41,13 @@ def _telework(spark: SparkSession, tables_dir: str, check_totals: bool) -> DataF
     return estimates
 
 
-def telework_estimates_clean(spark: SparkSession, tables_dir: str, check_totals: bool = True) -> DataFrame:
-    """Validated telework estimates, shared by the jobs of a session while the cube files are unchanged."""
-    return shared(spark, tables_dir, f"telework:{check_totals}", ("cube_files", "control_totals"),
-                  lambda: _telework(spark, tables_dir, check_totals))
-
-
-def _occupation(spark: SparkSession, tables_dir: str) -> DataFrame:
+def occupation_series_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validated occupation series."""
     cells = _cells(spark, tables_dir, cb.OCCUPATION)
     cb.require_occupation_cells(cells)
     return cb.occupation_series(cells).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def occupation_series_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validated occupation series, shared by the jobs of a session while the cube files are unchanged."""
-    return shared(spark, tables_dir, "occupation", ("cube_files",), lambda: _occupation(spark, tables_dir))
-
-
 def symbol_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cb.symbol_decode(cube_records(Tables(spark, tables_dir).cube_files))
 

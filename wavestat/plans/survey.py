@@ -12,24 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from wavestat.operators import estimate as est
 from wavestat.operators import harmonize as hz
 from wavestat.sources.crosswalk import load_crosswalk, load_size_labels, survey_waves
-from wavestat.plans.memo import shared
 from wavestat.sources.tables import Tables
 
 
 def mode_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The validated crosswalk, built once per session while the crosswalk and the survey are unchanged.
-
-    Building it scans the survey's wave column to copy wildcard rules to every
-    wave; jobs of one session share that work instead of repeating the scan.
-    """
+    """The validated crosswalk; the survey's wave column tells which waves get the wildcard rules."""
     t = Tables(spark, tables_dir)
-    return shared(spark, tables_dir, "mode_rules", ("mode_crosswalk", "survey_responses"),
-                   lambda: load_crosswalk(t.mode_crosswalk, survey_waves(t.survey_responses)))
+    return load_crosswalk(t.mode_crosswalk, survey_waves(t.survey_responses))
 
 
 def size_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
-    return shared(spark, tables_dir, "size_labels", ("org_size_labels",), lambda: load_size_labels(t.org_size_labels))
+    return load_size_labels(Tables(spark, tables_dir).org_size_labels)
 
 
 def respondents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -141,7 +134,7 @@ def respondent_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     unmapped = (
         rc.filter(F.col("work_mode").isNull())
         .groupBy("wave", blank_to_null("raw_work_mode").alias("label")).count()
-        .orderBy("wave", "label").limit(50).collect()
+        .orderBy("wave", "label").collect()
     )
     if unmapped:
         listed = "; ".join(f"{r['wave']}: {r['label']!r} x{r['count']}" for r in unmapped)

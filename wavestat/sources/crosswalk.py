@@ -1,13 +1,13 @@
 """Loading the per-wave label crosswalk and the size labels into typed, validated rules.
 
-Both are small configuration tables. They are fetched once, behind a row
-bound, validated together, and returned as local relations, which the
-optimizer knows to be tiny and broadcasts without a further size check.
+The crosswalk holds a fixed number of rules, which are fetched once that number
+is confirmed. Size labels are validated and joined as a table of any size.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Wave text meaning "every wave".
@@ -16,9 +16,6 @@ WILDCARD_WAVE = "all"
 # Number of rules the work-mode crosswalk file must hold.
 EXPECTED_MODE_RULES = 18
 
-# Configuration tables larger than this are rejected rather than fetched.
-CONFIG_ROW_LIMIT = 10_000
-
 RULE_SCHEMA = T.StructType([
     T.StructField("wave", T.IntegerType()),
     T.StructField("source_label", T.StringType()),
@@ -36,13 +33,6 @@ SIZE_SCHEMA = T.StructType([
 ])
 
 
-def fetch_config(df: DataFrame, what: str, limit: int = CONFIG_ROW_LIMIT) -> list:
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"{what} holds more than {limit} rows; it is not a configuration table")
-    return rows
-
-
 def survey_waves(responses: DataFrame) -> list[int]:
     """Distinct waves present in the survey, sorted (a handful of years)."""
     return sorted(r["wave"] for r in responses.select("wave").distinct().collect() if r["wave"] is not None)
@@ -83,18 +73,17 @@ def expand_rules(raw_rows: list, waves: list[int], expected_rules: int | None =
 
 def load_crosswalk(raw_rules: DataFrame, waves: list[int], expected_rules: int | None = EXPECTED_MODE_RULES) -> DataFrame:
     """Typed crosswalk rules (wave, source_label, canonical_label, comparable, note)."""
-    rows = fetch_config(raw_rules.select("wave", "source_label", "canonical_label", "comparable", "note"), "crosswalk")
+    found = raw_rules.count()
+    if expected_rules is not None and found != expected_rules:
+        raise ValueError(f"crosswalk must hold {expected_rules} rules, found {found}")
+    rows = raw_rules.select("wave", "source_label", "canonical_label", "comparable", "note").collect()
     rules = expand_rules(rows, waves, expected_rules)
     return raw_rules.sparkSession.createDataFrame(rules, RULE_SCHEMA)
 
 
 def load_size_labels(raw_sizes: DataFrame) -> DataFrame:
     """Company-size label lookup; a source label may appear only once."""
-    rows = fetch_config(raw_sizes.select(*SIZE_SCHEMA.fieldNames()), "company size labels")
-    labels = [r["source_label"] for r in rows]
-    repeated = sorted({x for x in labels if labels.count(x) > 1}, key=str)
+    repeated = [r["source_label"] for r in raw_sizes.groupBy("source_label").count().where("count > 1").collect()]
     if repeated:
-        raise ValueError(f"company size labels repeat: {repeated}")
-    typed = [(r[0], r[1], None if r[2] is None else int(r[2]),
-              None if r[3] is None else int(r[3]), None if r[4] is None else int(r[4])) for r in rows]
-    return raw_sizes.sparkSession.createDataFrame(typed, SIZE_SCHEMA)
+        raise ValueError(f"company size labels repeat: {sorted(repeated, key=str)}")
+    return raw_sizes.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SIZE_SCHEMA])

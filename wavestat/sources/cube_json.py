@@ -18,7 +18,6 @@ DIMENSIONS = ["D1", "D2", "D3", "D4"]
 
 COUNTRY_LEVEL = "1"
 STATE_LEVEL = "3"
-MAX_KEYS = 1_000
 
 
 def explode_cube_files(files: DataFrame) -> DataFrame:
@@ -32,9 +31,7 @@ def explode_cube_files(files: DataFrame) -> DataFrame:
 
 def element_keys(exploded: DataFrame) -> list[str]:
     """Union of keys over all elements: the known fields in order, then any others sorted."""
-    keys = [r[0] for r in exploded.select(F.explode(F.map_keys("element"))).distinct().limit(MAX_KEYS + 1).collect()]
-    if len(keys) > MAX_KEYS:
-        raise ValueError(f"cube elements carry more than {MAX_KEYS} distinct keys")
+    keys = [r[0] for r in exploded.select(F.explode(F.map_keys("element"))).distinct().collect()]
     known = [k for k in CUBE_FIELDS if k in keys]
     return known + sorted(k for k in keys if k not in CUBE_FIELDS)
 
@@ -64,6 +61,6 @@ def file_shape(records: DataFrame, national_cube: str = "telework") -> DataFrame
 
 
 def require_valid_shape(records: DataFrame, national_cube: str = "telework") -> None:
-    bad = file_shape(records, national_cube).filter(~F.col("ok")).select("file_id", "path").limit(20).collect()
+    bad = file_shape(records, national_cube).filter(~F.col("ok")).select("file_id", "path").collect()
     if bad:
         raise ValueError(f"cube files with a bad shape: {[(r['file_id'], r['path']) for r in bad]}")

@@ -40,20 +40,3 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.tables_dir, name)
-
-
-def table_stamp(spark: SparkSession, tables_dir: str, names) -> tuple:
-    """File-system state of some landed tables: (length, file count, modification time) per table.
-
-    Any write to a table changes its stamp, so results cached under a stamp are
-    never reused after the data changed.
-    """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    out = []
-    for name in names:
-        path = jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
-        fs = path.getFileSystem(conf)
-        summary = fs.getContentSummary(path)
-        out.append((name, summary.getLength(), summary.getFileCount(), fs.getFileStatus(path).getModificationTime()))
-    return tuple(out)
