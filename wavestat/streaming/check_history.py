@@ -1,11 +1,15 @@
 """Upserting check results into the history as they are emitted.
 
-Each micro-batch of check events is appended to an event log under its own
-batch folder (overwritten on replay, so a replayed batch changes nothing),
-and the history rows of every (run, check) the batch touched are recomputed
-from the log with the same rule as the batch job: the last event of the key
-wins and ``attempts`` counts the distinct events merged. Events with an
-unresolved template run id are rejected into their own folder.
+Each micro-batch of check events is added to an event log, in buckets of the
+(run, check) key, and the history rows of the keys it touched are computed anew
+from their buckets with the same rule as the batch job: the last event of the key
+wins and ``attempts`` counts the distinct events merged. Only these rows are
+written, as one more version; the newest version of a key is its row.
+
+A batch reads the log up to itself and no history, and it writes only folders
+of its own. So a batch that is replayed after a stop, however far it had come,
+gives what it gave or would have given. Events with an unresolved template run id
+are rejected into their own folder.
 """
 
 from __future__ import annotations
@@ -14,44 +18,51 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from wavestat.operators.quality import history_upsert, is_template_run, resolved_events
+from wavestat.operators.quality import HISTORY_COLUMNS, history_upsert, is_template_run, resolved_events
 from wavestat.session import path_exists
 
+KEY = ["run_id", "check_id"]
+BUCKETS = 64
+
 
 def _paths(folder: str) -> dict[str, str]:
     return {k: os.path.join(folder, k) for k in ("progress", "events", "rejected", "history")}
 
 
+def apply_events(batch: DataFrame, batch_id: int, folder: str) -> None:
+    """Merge one micro-batch into the history under ``folder``; applying it again changes nothing."""
+    paths = _paths(folder)
+    batch.filter(is_template_run(F.col("run_id"))).write.mode("overwrite").parquet(
+        os.path.join(paths["rejected"], f"batch={batch_id}"))
+    good = resolved_events(batch).withColumn("bucket", F.pmod(F.xxhash64(*KEY), F.lit(BUCKETS)).cast("int"))
+    good.write.mode("overwrite").partitionBy("bucket").parquet(os.path.join(paths["events"], f"batch={batch_id}"))
+
+    schema = T.StructType([*good.schema.fields, T.StructField("batch", T.LongType())])
+    log = batch.sparkSession.read.schema(schema).parquet(paths["events"]).filter(F.col("batch") <= batch_id)
+    own = log.filter(F.col("batch") == batch_id)
+    buckets = [r["bucket"] for r in own.select("bucket").distinct().collect()]
+    touched = log.filter(F.col("bucket").isin(buckets)).join(own.select(*KEY).distinct(), KEY, "left_semi")
+    fresh = history_upsert(touched.dropDuplicates(["event_id"]))
+    fresh.write.mode("overwrite").parquet(os.path.join(paths["history"], f"v={batch_id:012d}"))
+
+
 def start_history_stream(spark: SparkSession, source_dir: str, schema, folder: str, files_per_batch: int = 1,
                          available_now: bool = True):
     """Start (or resume) the stream that keeps the check history up to date."""
-    paths = _paths(folder)
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.filter(is_template_run(F.col("run_id"))).write.mode("overwrite").parquet(
-            os.path.join(paths["rejected"], f"batch={batch_id}"))
-        good = batch.filter(~is_template_run(F.col("run_id")))
-        good.write.mode("overwrite").parquet(os.path.join(paths["events"], f"batch={batch_id}"))
-        log = spark.read.parquet(paths["events"]).drop("batch").dropDuplicates(["event_id"])
-        touched = resolved_events(good).select("run_id", "check_id").distinct()
-        fresh = history_upsert(resolved_events(log).join(touched, ["run_id", "check_id"], "left_semi"))
-        current = latest_history(spark, folder)
-        merged = fresh if current is None else current.join(touched, ["run_id", "check_id"], "left_anti").unionByName(fresh)
-        merged.write.mode("overwrite").parquet(os.path.join(paths["history"], f"v={batch_id:012d}"))
-
-    writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", paths["progress"])
+    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: apply_events(batch, batch_id, folder))
+    writer = writer.option("checkpointLocation", _paths(folder)["progress"])
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
 def latest_history(spark: SparkSession, folder: str) -> DataFrame | None:
-    """The history as of the newest completed micro-batch."""
+    """The newest row of every (run, check), or None before the first micro-batch."""
     root = _paths(folder)["history"]
     if not path_exists(spark, root):
         return None
-    versions = spark.read.parquet(root).select("v").distinct().agg(F.max("v")).first()[0]
-    if versions is None:
-        return None
-    return spark.read.parquet(root).filter(F.col("v") == versions).drop("v")
+    row = F.struct(*[c for c in HISTORY_COLUMNS if c not in KEY])
+    newest = spark.read.parquet(root).groupBy(*KEY).agg(F.max_by(row, "v").alias("row"))
+    return newest.select(*KEY, "row.*").select(*HISTORY_COLUMNS)
