@@ -5,6 +5,10 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
+from tests.conftest import tables_dir
+from wavestat.operators import quality as q
 from wavestat.operators import store
 from wavestat.plans import pipeline
 
@@ -12,9 +16,9 @@ from wavestat.plans import pipeline
 def fingerprints(spark, root: str, names) -> dict:
     out = {}
     for name in names:
-        if name.startswith("export/"):
+        if name in pipeline.VIEWS:
             continue
-        row = store.table_fingerprint(name, spark.read.parquet(os.path.join(root, name))).first()
+        row = store.table_fingerprint(name, store.read_current(spark, os.path.join(root, name))).first()
         out[name] = (row["row_count"], row["fingerprint"])
     return out
 
@@ -37,6 +41,26 @@ def test_rerun_and_resume_give_the_same_tables(spark, small_dir):
 def test_gate_decision_is_recorded_for_the_run(spark, small_dir):
     root = tempfile.mkdtemp(prefix="wavestat-pipeline-")
     pipeline.full_refresh(spark, small_dir, "run-2", root=root)
-    gate = spark.read.parquet(os.path.join(root, "quality_gate")).collect()
+    gate = store.read_current(spark, os.path.join(root, "quality_gate")).collect()
     assert [r["run_id"] for r in gate] == ["run-2"]
     assert gate[0]["decision"] in ("stop", "continue")
+
+
+def test_every_stage_runs_and_a_stop_leaves_the_star_untouched(spark, monkeypatch):
+    folder, root = tables_dir("sf0.001"), tempfile.mkdtemp(prefix="wavestat-pipeline-")
+    wh = pipeline.Warehouse(spark, root)
+    pipeline.run_pipeline(spark, folder, "run-3", wh=wh, enforce_gate=False)
+    late = {"fact_response", "check_fact_integrity", "binomial_cells", "wald_contrasts", "data_dictionary"}
+    assert late | set(pipeline.VIEWS) | {"survey_csv_ingest"} <= set(wh.rows)
+    ledger = {r["check_id"]: r for r in wh.read("check_ledger").collect()}
+    assert set(ledger) == set(q.DECLARED_CHECKS)
+    assert ledger["C15"]["table_name"] == "fact_response" and ledger["C15"]["rows_affected"] is not None
+    assert wh.read("check_history").count() == len(ledger)
+
+    # A check that never reports makes the gate stop.
+    monkeypatch.setattr(q, "DECLARED_CHECKS", (*q.DECLARED_CHECKS, "C99"))
+    facts = store.current_version(spark, wh.path("fact_response"))
+    with pytest.raises(q.GateStopped):
+        pipeline.run_pipeline(spark, folder, "run-3", wh=wh, stages=("quality", "star"))
+    assert store.current_version(spark, wh.path("fact_response")) == facts
+    assert wh.read("check_history").count() == len(ledger)

@@ -34,7 +34,19 @@ def test_guarded_write_refuses_and_keeps_previous_table(spark):
     with pytest.raises(q.RuleViolation) as refused:
         store.guarded_write(spark.createDataFrame([(-1,)], "id int"), path, rules, ["id"])
     assert "id_positive" in refused.value.broken
-    assert [r[0] for r in spark.read.parquet(path).collect()] == [3]
+    assert [r[0] for r in store.read_current(spark, path).collect()] == [3]
+
+
+def test_interrupted_replace_keeps_the_table_and_earlier_results_stay_readable(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="replace-"), "t")
+    first = store.table_overwrite(spark.range(3), path)
+    breaks = F.when(F.col("id") == 99, F.raise_error(F.lit("stopped")).cast("long")).otherwise(F.col("id"))
+    with pytest.raises(Exception, match="stopped"):
+        store.table_overwrite(spark.range(100).select(breaks.alias("id")), path)
+    assert store.read_current(spark, path).count() == 3
+    # A table may be replaced by rows computed from itself.
+    store.table_overwrite(store.read_current(spark, path).filter("id > 0"), path)
+    assert (store.read_current(spark, path).count(), first.count()) == (2, 3)
 
 
 EVENT_SCHEMA = ("event_id bigint, run_id string, check_id string, layer string, table_name string, attribute string, "

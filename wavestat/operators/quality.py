@@ -417,19 +417,22 @@ def check_multiselect_loss(responses: DataFrame, questions: DataFrame, qname: st
                     "single_choice", F.when(bad, "fail").otherwise("pass").alias("verdict"))
 
 
-def check_published_count(responses: DataFrame, published: dict | None = None) -> DataFrame:
-    """Loaded rows per wave against the landed count and an externally published total, if given."""
-    agg = responses.groupBy("wave").agg(
+def check_published_count(responses: DataFrame, published: DataFrame) -> DataFrame:
+    """Loaded rows per wave against the rows of the delivered files and the total that the source states.
+
+    ``published`` has a row for each release of a wave; a wave's total is known if every release states one.
+    """
+    loaded = responses.groupBy("wave").agg(
         _count().alias("loaded_rows"),
         F.count_distinct("response_id").alias("distinct_responses"),
     )
-    pub = published or {}
-    pub_col = F.create_map(*[x for k, v in pub.items() for x in (F.lit(int(k)), F.lit(int(v)))]) if pub else None
-    published_value = pub_col[F.col("wave")] if pub_col is not None else F.lit(None).cast("bigint")
-    out = agg.withColumn("published", published_value.cast("bigint"))
-    return out.select(
-        "wave", "loaded_rows", "distinct_responses", "published",
-        (F.col("published") - F.col("distinct_responses")).alias("gap"),
+    stated = F.when(F.count("published_responses") == _count(), F.sum("published_responses"))
+    known = published.groupBy("wave").agg(F.sum("file_rows").alias("file_rows"), stated.alias("published"))
+    both = loaded.join(known, "wave", "full").fillna(0, ["loaded_rows", "distinct_responses"])
+    return both.select(
+        "wave", "loaded_rows", "distinct_responses", "file_rows",
+        (F.col("file_rows") - F.col("distinct_responses")).alias("not_loaded"), "published",
+        (F.col("published") - F.col("file_rows")).alias("gap"),
         F.lit("measured").alias("verdict"),
     )
 

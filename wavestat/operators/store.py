@@ -1,17 +1,20 @@
 """Writing and comparing tables: full replaces, guarded writes, upserts, exports and fingerprints.
 
-Tables are Parquet folders under the shared work root. A full replace is an
-overwrite of the folder; a guarded write validates first and writes only when
-every rule holds, so a refused write never touches the previous table.
+A table is a folder of numbered versions. A full replace writes a new version,
+which readers see once it is complete; so an interrupted write changes nothing, a
+table may be computed from its own last version, and results read earlier stay
+readable. Old versions are kept for whoever owns the folder to remove. A guarded
+write validates first and writes only when every rule holds.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavestat.functions.keys import row_hash
 from wavestat.operators.quality import Rule, require_no_violations
+from wavestat.session import names_in, path_exists
 
 AUDIT_COLUMNS = {"survey_responses": ("source_file", "batch_id", "ingested_at")}
 
@@ -25,12 +28,38 @@ def with_comments(df: DataFrame, comments: dict[str, str]) -> DataFrame:
     return out
 
 
+VERSION = "version-"
+
+
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    return [n for n in names_in(spark, path) if n.startswith(VERSION)]
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest complete version of the table at ``path``, if there is one."""
+    for name in reversed(_versions(spark, path)):
+        if path_exists(spark, f"{path}/{name}/_SUCCESS"):
+            return f"{path}/{name}"
+    return None
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The table at ``path`` as its last complete write left it."""
+    folder = current_version(spark, path)
+    if folder is None:
+        raise FileNotFoundError(f"no complete table at {path}")
+    return spark.read.parquet(folder)
+
+
 def table_overwrite(df: DataFrame, path: str, comments: dict[str, str] | None = None) -> DataFrame:
     """Idempotent full replace of the table at ``path``; returns the table read back."""
     if comments:
         df = with_comments(df, comments)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    taken = _versions(df.sparkSession, path)
+    number = int(taken[-1].removeprefix(VERSION)) + 1 if taken else 1
+    folder = f"{path}/{VERSION}{number:010d}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
 
 
 def guarded_write(df: DataFrame, path: str, rules: list[Rule], key: list[str]) -> DataFrame:

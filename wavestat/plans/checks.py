@@ -128,7 +128,8 @@ def check_multiselect_loss(spark, tables_dir):
 
 
 def check_published_count(spark, tables_dir):
-    return q.check_published_count(Tables(spark, tables_dir).survey_responses)
+    t = Tables(spark, tables_dir)
+    return q.check_published_count(t.survey_responses, t.published_counts)
 
 
 # --- cube checks ------------------------------------------------------------------
@@ -229,7 +230,7 @@ def survey_csv_ingest(spark, tables_dir, loaded_at_epoch: float = 0.0, batch_id:
     waves = accepted.select(F.col("file_id").cast("string").alias("_fid"), "wave", F.col("path").alias("landed_path"))
     fid = F.regexp_extract("source_file", r"file_id=([0-9]+)", 1)
     tagged = rows.withColumn("_fid", fid).join(F.broadcast(waves), "_fid", "inner").drop("_fid")
-    return stamp_audit(tagged, "survey_export", loaded_at_epoch, batch_id, F.col("landed_path")).drop("landed_path")
+    return stamp_audit(tagged, "survey_export", loaded_at_epoch, batch_id, F.col("landed_path")).drop("landed_path", "source_file")
 
 
 def wave_union(spark, tables_dir):
@@ -237,4 +238,4 @@ def wave_union(spark, tables_dir):
     rows = survey_csv_ingest(spark, tables_dir)
     cols = [F.col(f"`{src}`").alias(dst) if src in rows.columns else F.lit(None).cast("string").alias(dst)
             for src, dst in EXPORT_FIELDS.items()]
-    return rows.select("wave", *cols, "source_file")
+    return rows.select("wave", *cols, F.col("_source_file").alias("source_file"))

@@ -4,15 +4,17 @@ Every stage writes its tables as full replaces under one warehouse folder and
 later stages read those written tables, so each stage starts from a short
 lineage, a retried stage recomputes only itself, and a rerun after a stop at
 any point yields the same tables as an uninterrupted run. A failed stage or a
-gate decision to stop halts every stage after it.
+gate decision to stop halts every stage after it and leaves their tables as they
+were. The checks of the facts follow the facts; a failure there halts the rest.
 """
 
 from __future__ import annotations
 
+import logging
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wavestat.operators import cube as cb
@@ -25,7 +27,8 @@ from wavestat.operators import questionnaire as qn
 from wavestat.operators import series as sr
 from wavestat.operators import star as st
 from wavestat.operators import store
-from wavestat.session import path_exists, work_root
+from wavestat.plans import checks
+from wavestat.session import work_root
 from wavestat.sources import landing
 from wavestat.sources.crosswalk import load_crosswalk, load_size_labels, survey_waves
 from wavestat.sources.cube_json import cube_records, require_valid_shape
@@ -78,7 +81,10 @@ class Warehouse:
         return out
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        return store.read_current(self.spark, self.path(name))
+
+    def has(self, name: str) -> bool:
+        return store.current_version(self.spark, self.path(name)) is not None
 
     def summary(self) -> DataFrame:
         return self.spark.createDataFrame(sorted(self.rows.items()), "table_name string, rows bigint")
@@ -95,6 +101,7 @@ def stage_raw(wh: Warehouse, t: Tables, run_id: str = "local-run", loaded_at_epo
     require_valid_shape(records)
     wh.save("cube_raw_load", store.stamp_audit(records, "statistics_api", loaded_at_epoch, run_id, F.col("path")))
     wh.save("survey_csv_headers", landing.accepted_csv_headers(t.landing_files))
+    wh.save("survey_csv_ingest", checks.survey_csv_ingest(wh.spark, t.tables_dir, loaded_at_epoch, run_id))
 
 
 def stage_clean(wh: Warehouse, t: Tables, crosswalk: DataFrame) -> None:
@@ -123,39 +130,33 @@ def stage_clean(wh: Warehouse, t: Tables, crosswalk: DataFrame) -> None:
     cb.require_control_totals(wh.read("telework_estimates_clean"), t.control_totals)
 
 
-def _ledger_row(check_id: str, layer: str, table: str, df: DataFrame, verdict: F.Column | None, fixed: str,
-                measured: F.Column, severity: str, run_id: str, executed_at_epoch: float) -> DataFrame:
-    """One ledger row summarising a check's result rows."""
-    if verdict is None:
-        v = F.lit(fixed)
-        affected = F.count(F.lit(1))
-    else:
-        v = (F.when(F.count_if(verdict == "fail") > 0, "fail").when(F.count_if(verdict == "review") > 0, "review")
-             .otherwise("pass"))
-        affected = F.count_if(verdict != "pass")
-    return df.agg(v.alias("verdict"), measured.cast("string").alias("measured"), affected.cast("bigint").alias("rows_affected")).select(
-        F.lit(run_id).alias("run_id"), F.lit(check_id).alias("check_id"), F.lit(layer).alias("layer"),
-        F.lit(table).alias("table_name"), F.lit(None).cast("string").alias("attribute"),
-        F.lit("quality").alias("dimension"), "verdict", "measured",
-        F.lit(None).cast("string").alias("expected"), "rows_affected", F.lit(severity).alias("severity"),
-        F.timestamp_seconds(F.lit(executed_at_epoch)).alias("executed_at"),
-        treatment(F.col("verdict"), F.lit(severity)).alias("treatment"),
-    )
+def declared_checks(t: Tables) -> dict[str, Row]:
+    """What each check of a run is declared to cover, expect and lead to, by check id."""
+    return {r["check_id"]: r for r in t.check_declarations.collect()}
+
 
+def _ledger_row(declared: Row, df: DataFrame, verdict: F.Column | None, measured: F.Column, run_id: str,
+                executed_at_epoch: float) -> DataFrame:
+    """One ledger row summarising a check's result rows as its declaration says.
 
-def treatment(verdict: F.Column, severity: F.Column) -> F.Column:
-    """What the pipeline does with a check result."""
-    return (
-        F.when(verdict.isin("fail", "review") & (severity == "error"), "blocks later stages")
-        .when(verdict.isin("fail", "review"), "reported for review")
-        .when(verdict == "explained", "kept and flagged")
-        .when(verdict.isin("measured", "recorded"), "recorded for comparison")
-        .otherwise("none")
+    ``rows_affected`` adds up the declared columns that count affected rows; it is NULL where a check counts none.
+    """
+    found = F.lit(declared["clear_verdict"])
+    if verdict is not None:
+        found = (F.when(F.count_if(verdict == "fail") > 0, "fail").when(F.count_if(verdict == "review") > 0, "review")
+                 .otherwise(found))
+    counts = [F.coalesce(F.sum(F.abs(F.col(c).cast("bigint"))), F.lit(0)) for c in declared["affected_columns"]]
+    affected = sum(counts[1:], counts[0]) if counts else F.lit(None)
+    told = [F.lit(declared[c]).cast("string").alias(c) for c in ("check_id", "layer", "table_name", "attribute", "dimension")]
+    return df.agg(found.alias("verdict"), measured.cast("string").alias("measured"), affected.cast("bigint").alias("rows_affected")).select(
+        F.lit(run_id).alias("run_id"), *told, "verdict", "measured", F.lit(declared["expected"]).cast("string").alias("expected"),
+        "rows_affected", F.lit(declared["severity"]).alias("severity"), F.timestamp_seconds(F.lit(executed_at_epoch)).alias("executed_at"),
+        F.when(F.col("verdict").isin("fail", "review"), declared["treatment"]).otherwise("none").alias("treatment"),
     )
 
 
 def check_ledger(wh: Warehouse, t: Tables, run_id: str, executed_at_epoch: float) -> DataFrame:
-    """Every check of a run, one typed ledger row per check id."""
+    """Every check that needs no facts, one typed ledger row per check id."""
     responses = t.survey_responses
     rc = wh.read("respondent_clean")
     rules = wh.read("crosswalk_load")
@@ -168,63 +169,71 @@ def check_ledger(wh: Warehouse, t: Tables, run_id: str, executed_at_epoch: float
     grid = qn.question_presence_grid(t.survey_questions)
     V = F.col("verdict")
     specs: list[tuple] = [
-        ("C01", "clean", "respondent_clean", q.check_null_rate(rc), None, "measured", F.max("missing_pct")),
-        ("C02", "clean", "respondent_clean", q.check_conditional_nulls(rc), V, "", F.max("missing_pct")),
-        ("C03", "raw", "survey_responses", q.check_structural_absence(responses, grid), V, "", F.min("null_pct")),
-        ("C04", "raw", "landing_files", landing.check_column_presence(wh.read("survey_csv_headers")), None, "recorded", F.count_if("present")),
-        ("C05", "raw", "survey_responses", q.check_option_drift(responses), None, "measured", F.sum(F.size("added"))),
-        ("C06", "raw", "survey_responses", q.check_category_coverage(responses, hz.unmapped_labels(responses, rules)), V, "", F.sum("unmapped_responses")),
-        ("C07", "clean", "respondent_clean", q.check_encoding(rc_raw), V, "", F.sum("raw_curly")),
-        ("C08", "raw", "survey_responses", q.check_format(responses), None, "measured", F.sum("off_pattern")),
-        ("C09", "raw", "survey_responses", q.check_key_scope(responses), V, "", F.sum("repeated_rows")),
-        ("C10", "raw", "cube_raw_load", q.check_duplicate_cells(cells), V, "", F.sum("surplus_records")),
-        ("C11", "clean", "respondent_clean", q.check_summary_stats(rc), None, "measured", F.max("median_pay")),
-        ("C12", "clean", "respondent_clean", q.check_subsample_size(rc), None, "measured", F.min("subgroup")),
-        ("C13", "clean", "telework_estimates_clean", q.check_precision_mix(tw), V, "", F.max("max_cv_all")),
-        ("C14", "clean", "telework_estimates_clean", cb.control_total_check(tw, t.control_totals), V, "", F.max("diff")),
-        ("C16", "raw", "survey_responses", q.check_published_count(responses), None, "measured", F.sum("loaded_rows")),
-        ("C17", "clean", "respondent_clean", q.check_domain(rc), V, "", F.sum("outside")),
-        ("C18", "clean", "telework_estimates_clean", q.check_ranges(tw, occ),
-         F.when(F.col("out_of_range") == 0, "pass").otherwise("fail"), "", F.sum("out_of_range")),
-        ("C19", "clean", "respondent_clean", q.check_tails(rc), None, "measured", F.sum("above")),
-        ("C20", "raw", "survey_responses", q.check_censoring(responses), V, "", F.sum("lost")),
-        ("C21", "raw", "cube_raw_load", q.check_header_row(records), V, "", F.sum("label_rows")),
-        ("C22", "clean", "occupation_series_clean", q.check_freshness(responses, tw, occ), None, "recorded", F.max("lag_years")),
-        ("C23", "clean", "telework_estimates_clean", q.check_inclusion_exclusion(tw),
-         F.when(F.coalesce(F.col("union_ok"), F.lit(True)) & (F.col("nesting_violations") == 0), "pass").otherwise("fail"), "",
+        ("C01", q.check_null_rate(rc), None, F.max("missing_pct")),
+        ("C02", q.check_conditional_nulls(rc), V, F.max("missing_pct")),
+        ("C03", q.check_structural_absence(responses, grid), V, F.min("null_pct")),
+        ("C04", landing.check_column_presence(wh.read("survey_csv_headers")), None, F.count_if("present")),
+        ("C05", q.check_option_drift(responses), None, F.sum(F.size("added"))),
+        ("C06", q.check_category_coverage(responses, hz.unmapped_labels(responses, rules)), V, F.sum("unmapped_responses")),
+        ("C07", q.check_encoding(rc_raw), V, F.sum("raw_curly")),
+        ("C08", q.check_format(responses), None, F.sum("off_pattern")),
+        ("C09", q.check_key_scope(responses), V, F.sum("repeated_rows")),
+        ("C10", q.check_duplicate_cells(cells), V, F.sum("surplus_records")),
+        ("C11", q.check_summary_stats(rc), None, F.max("median_pay")),
+        ("C12", q.check_subsample_size(rc), None, F.min("subgroup")),
+        ("C13", q.check_precision_mix(tw), V, F.max("max_cv_all")),
+        ("C14", cb.control_total_check(tw, t.control_totals), V, F.max("diff")),
+        ("C16", q.check_published_count(responses, t.published_counts), None, F.sum("loaded_rows")),
+        ("C17", q.check_domain(rc), V, F.sum("outside")),
+        ("C18", q.check_ranges(tw, occ),
+         F.when(F.col("out_of_range") == 0, "pass").otherwise("fail"), F.sum("out_of_range")),
+        ("C19", q.check_tails(rc), None, F.sum("above")),
+        ("C20", q.check_censoring(responses), V, F.sum("lost")),
+        ("C21", q.check_header_row(records), V, F.sum("label_rows")),
+        ("C22", q.check_freshness(responses, tw, occ), None, F.max("lag_years")),
+        ("C23", q.check_inclusion_exclusion(tw),
+         F.when(F.coalesce(F.col("union_ok"), F.lit(True)) & (F.col("nesting_violations") == 0), "pass").otherwise("fail"),
          F.max(F.abs("union_gap"))),
-        ("C24", "clean", "occupation_series_clean", q.check_hierarchy_sum(occ),
-         F.when(F.col("within") & F.coalesce(F.col("subgroup_ok"), F.lit(True)), "pass").otherwise("fail"), "",
+        ("C24", q.check_hierarchy_sum(occ),
+         F.when(F.col("within") & F.coalesce(F.col("subgroup_ok"), F.lit(True)), "pass").otherwise("fail"),
          F.max(F.abs("gap"))),
-        ("C25", "clean", "occupation_series_clean", q.check_cross_source_gap(tw, occ), None, "measured", F.max("gap_pct")),
-        ("C26", "clean", "respondent_clean", q.check_nonresponse_pattern(rc_raw), None, "measured", F.max("missing_pct")),
-        ("C27", "clean", "telework_estimates_clean", q.check_suppression(tw, occ), V, "", F.sum("cells")),
-        ("C28", "clean", "telework_estimates_clean", q.check_availability(tw), None, "explained", F.sum("with_numbers")),
-        ("C29", "raw", "survey_responses", q.check_gap_hypotheses(responses), None, "measured", F.sum("repeated_rows")),
-        ("C30", "raw", "survey_responses", q.check_multiselect_loss(responses, t.survey_questions), V, "", F.sum("dropped_items")),
+        ("C25", q.check_cross_source_gap(tw, occ), None, F.max("gap_pct")),
+        ("C26", q.check_nonresponse_pattern(rc_raw), None, F.max("missing_pct")),
+        ("C27", q.check_suppression(tw, occ), V, F.sum("cells")),
+        ("C28", q.check_availability(tw), None, F.sum("with_numbers")),
+        ("C29", q.check_gap_hypotheses(responses), None, F.sum("repeated_rows")),
+        ("C30", q.check_multiselect_loss(responses, t.survey_questions), V, F.sum("dropped_items")),
     ]
+    declared = declared_checks(t)
     out = None
-    for check_id, layer, table, df, verdict, fixed, measured in specs:
-        row = _ledger_row(check_id, layer, table, df, verdict, fixed, measured, "error" if verdict is not None else "info",
-                          run_id, executed_at_epoch)
+    for check_id, df, verdict, measured in specs:
+        row = _ledger_row(declared[check_id], df, verdict, measured, run_id, executed_at_epoch)
         out = row if out is None else out.unionByName(row)
     return out
 
 
-def fact_ledger(wh: Warehouse, run_id: str, executed_at_epoch: float) -> DataFrame:
-    """C15 and its two parts from the fact integrity report."""
-    report = wh.read("fact_integrity")
-    V = F.col("verdict")
-    rows = [("C15", report), ("C15.1", report.filter(F.col("fact") == "fact_response")),
-            ("C15.2", report.filter(F.col("fact") != "fact_response"))]
-    out = None
-    for cid, df in rows:
-        r = _ledger_row(cid, "model", "facts", df, V, "", F.sum("unknown_keys"), "error", run_id, executed_at_epoch)
-        out = r if out is None else out.unionByName(r)
+FACT_CHECKS = ("C15", "C15.1", "C15.2")
+
+
+def fact_ledger(wh: Warehouse, t: Tables, run_id: str, executed_at_epoch: float) -> DataFrame:
+    """The checks of the facts, each over its part of the integrity report."""
+    report, declared, out = wh.read("check_fact_integrity"), declared_checks(t), None
+    for check_id in FACT_CHECKS:
+        own = report.filter(F.col("fact") == declared[check_id]["part"])
+        row = _ledger_row(declared[check_id], own, F.col("verdict"), F.sum("unknown_keys"), run_id, executed_at_epoch)
+        out = row if out is None else out.unionByName(row)
     return out
 
 
-def stage_star(wh: Warehouse, t: Tables) -> None:
+def record_checks(wh: Warehouse, ledger: DataFrame) -> None:
+    """Add ledger rows to the history; a retry replaces its own run's row of each check."""
+    incoming = ledger.withColumn("attempts", F.lit(1)).select(*q.HISTORY_COLUMNS)
+    merged = store.upsert(wh.read("check_history"), incoming, ["run_id", "check_id"]) if wh.has("check_history") else incoming
+    wh.save("check_history", merged)
+
+
+def stage_star(wh: Warehouse, t: Tables, run_id: str, executed_at_epoch: float) -> DataFrame:
+    """Dimensions, facts and then the checks of the facts, which join the ledger and the history; returns their rows."""
     rc = wh.read("respondent_clean")
     tw = wh.read("telework_estimates_clean")
     occ = wh.read("occupation_series_clean")
@@ -252,7 +261,18 @@ def stage_star(wh: Warehouse, t: Tables) -> None:
     integrity = (st.fact_integrity("fact_response", rc, wh.read("fact_response"))
                  .unionByName(st.fact_integrity("fact_estimate", tw, wh.read("fact_estimate")))
                  .unionByName(st.fact_integrity("fact_series", occ, wh.read("fact_series"))))
-    wh.save("fact_integrity", integrity)
+    wh.save("check_fact_integrity", integrity)
+    found = fact_ledger(wh, t, run_id, executed_at_epoch)
+    ledger = wh.read("check_ledger").filter(F.col("run_id") == run_id) if wh.has("check_ledger") else None
+    if ledger is not None and not ledger.isEmpty():
+        whole = ledger.filter(~F.col("check_id").isin(*FACT_CHECKS)).unionByName(found)
+        found = wh.save("check_ledger", whole).filter(F.col("check_id").isin(*FACT_CHECKS))
+    record_checks(wh, found)
+    return found
+
+
+VIEWS = ("category_share_trend", "stratum_scenario_rates", "share_within_group", "focus_vs_rest", "segment_rates",
+         "score_summary", "cv_interval", "year_over_year", "scenario_sizing")
 
 
 def analysis_views(wh: Warehouse) -> dict[str, DataFrame]:
@@ -278,7 +298,7 @@ def analysis_views(wh: Warehouse) -> dict[str, DataFrame]:
 def stage_views(wh: Warehouse) -> None:
     for name, df in analysis_views(wh).items():
         exported = store.export_csv(df, os.path.join(wh.root, "exports", name))
-        wh.rows[f"export/{name}"] = exported.count()
+        wh.rows[name] = exported.count()
 
 
 def stage_model(wh: Warehouse) -> None:
@@ -295,42 +315,29 @@ def stage_dictionary(wh: Warehouse, t: Tables) -> None:
 
 
 def stage_quality(wh: Warehouse, t: Tables, run_id: str, executed_at_epoch: float) -> DataFrame:
-    """Ledger of this run, upserted into the history (a retry replaces its own rows), then the gate."""
-    ledger = check_ledger(wh, t, run_id, executed_at_epoch)
-    if path_exists(wh.spark, wh.path("fact_integrity")):
-        ledger = ledger.unionByName(fact_ledger(wh, run_id, executed_at_epoch))
-    ledger = wh.save("check_ledger", ledger)
-    incoming = ledger.withColumn("attempts", F.lit(1)).select(*q.HISTORY_COLUMNS)
-    if path_exists(wh.spark, wh.path("check_history")):
-        # The history is read and rewritten in place, so its new state is materialised first.
-        merged = store.upsert(wh.read("check_history"), incoming, ["run_id", "check_id"]).checkpoint()
-    else:
-        merged = incoming
-    wh.save("check_history", merged)
-    return wh.save("quality_gate", q.quality_gate(wh.read("check_history").filter(F.col("run_id") == run_id)))
+    """Ledger of this run, its history, then the gate over all checks that need no facts."""
+    ledger = wh.save("check_ledger", check_ledger(wh, t, run_id, executed_at_epoch))
+    record_checks(wh, ledger)
+    return wh.save("quality_gate", q.quality_gate(ledger, [c for c in q.DECLARED_CHECKS if c not in FACT_CHECKS]))
 
 
 # --- entry points --------------------------------------------------------------------
 
-STAGES = ("raw", "clean", "star", "quality", "views", "model", "dictionary")
+STAGES = ("raw", "clean", "quality", "star", "views", "model", "dictionary")
 
 
 def run_pipeline(spark: SparkSession, tables_dir: str, run_id: str, crosswalk_path: str | None = None,
                  wh: Warehouse | None = None, executed_at_epoch: float = 0.0, enforce_gate: bool = True,
                  stages=STAGES) -> Warehouse:
-    """Run the stages in dependency order; a failed stage or gate stop blocks the ones after it.
-
-    The star schema is built before the quality stage because the fact
-    integrity checks belong to the ledger the gate reads.
-    """
+    """Run the stages in dependency order; a failed stage or gate stop raises and blocks the ones after it."""
     t = Tables(spark, tables_dir)
     crosswalk = t.mode_crosswalk if crosswalk_path is None else spark.read.parquet(crosswalk_path)
     wh = wh or Warehouse(spark, default_root(spark))
     steps: dict[str, Callable[[], object]] = {
         "raw": lambda: stage_raw(wh, t, run_id, executed_at_epoch),
         "clean": lambda: stage_clean(wh, t, crosswalk),
-        "star": lambda: stage_star(wh, t),
         "quality": lambda: stage_quality(wh, t, run_id, executed_at_epoch),
+        "star": lambda: stage_star(wh, t, run_id, executed_at_epoch),
         "views": lambda: stage_views(wh),
         "model": lambda: stage_model(wh),
         "dictionary": lambda: stage_dictionary(wh, t),
@@ -341,36 +348,40 @@ def run_pipeline(spark: SparkSession, tables_dir: str, run_id: str, crosswalk_pa
         result = steps[name]()
         if name == "quality" and enforce_gate:
             q.enforce_gate(result, run_id)
+        if name == "star" and enforce_gate and (failed := [r["check_id"] for r in result.filter("verdict = 'fail'").collect()]):
+            raise q.GateStopped(f"run {run_id} stopped: the facts fail {', '.join(failed)}")
     return wh
 
 
 def full_refresh(spark: SparkSession, tables_dir: str, run_id: str = "local-run", crosswalk_path: str | None = None,
-                 root: str | None = None) -> DataFrame:
+                 root: str | None = None, raise_on_stop: bool = False) -> DataFrame:
     """Run the whole job and list every table it wrote with its row count.
 
-    A gate decision to stop halts the stages after the quality stage; the
-    tables written up to that point are listed, and the stop is recorded in
-    the written ``quality_gate`` table.
+    A stop by the gate or the checks of the facts halts the later stages. It is logged as an
+    error and the tables written up to it are listed; with ``raise_on_stop``, as a
+    scheduled task needs it, the job fails with ``GateStopped`` instead.
     """
     wh = Warehouse(spark, root or default_root(spark))
     try:
         run_pipeline(spark, tables_dir, run_id, crosswalk_path, wh)
-    except q.GateStopped:
-        pass
+    except q.GateStopped as stop:
+        if raise_on_stop:
+            raise
+        logging.getLogger(__name__).error("%s", stop)
     return wh.summary()
 
 
 def star_build(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Build the dimensions and facts (after the raw and clean stages) and list them with row counts."""
     wh = Warehouse(spark, root or default_root(spark))
-    run_pipeline(spark, tables_dir, "star-build", wh=wh, stages=("raw", "clean", "star"))
+    run_pipeline(spark, tables_dir, "star-build", wh=wh, stages=("raw", "clean", "star"), enforce_gate=False)
     return wh.summary()
 
 
 def quality_run(spark: SparkSession, tables_dir: str, run_id: str = "quality-run", root: str | None = None) -> DataFrame:
     """Run every check, save the ledger and the history, and return the ledger with the gate decision."""
     wh = Warehouse(spark, root or default_root(spark))
-    run_pipeline(spark, tables_dir, run_id, wh=wh, stages=("raw", "clean", "star", "quality"), enforce_gate=False)
+    run_pipeline(spark, tables_dir, run_id, wh=wh, stages=("raw", "clean", "quality", "star"), enforce_gate=False)
     gate = wh.read("quality_gate").select("run_id", "decision")
     return wh.read("check_ledger").join(gate, "run_id", "left")
 
@@ -380,14 +391,14 @@ def analysis_views_refresh(spark: SparkSession, tables_dir: str, root: str | Non
     wh = Warehouse(spark, root or default_root(spark))
     run_pipeline(spark, tables_dir, "views", wh=wh, stages=("raw", "clean", "views"))
     return spark.createDataFrame(
-        sorted((k.split("/", 1)[1], v) for k, v in wh.rows.items() if k.startswith("export/")),
+        sorted((name, wh.rows[name]) for name in VIEWS),
         "view_name string, rows bigint")
 
 
 def check_ledger_job(spark: SparkSession, tables_dir: str, run_id: str = "ledger-run", root: str | None = None) -> DataFrame:
     """The typed ledger of one run of every check."""
     wh = Warehouse(spark, root or default_root(spark))
-    run_pipeline(spark, tables_dir, run_id, wh=wh, stages=("raw", "clean", "star", "quality"), enforce_gate=False)
+    run_pipeline(spark, tables_dir, run_id, wh=wh, stages=("raw", "clean", "quality", "star"), enforce_gate=False)
     return wh.read("check_ledger")
 
 

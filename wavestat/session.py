@@ -57,8 +57,18 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     return os.path.join(work_root(spark), "wavestat", purpose, uuid.uuid4().hex)
 
 
+def _located(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the file system that holds it (local, HDFS or object store)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    files, hpath = _located(spark, path)
+    return files.exists(hpath)
+
+
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Sorted names in a folder; none if there is no such folder."""
+    files, hpath = _located(spark, path)
+    return sorted(s.getPath().getName() for s in files.listStatus(hpath)) if files.exists(hpath) else []
