@@ -374,3 +374,26 @@ def quantile_summary(rc: DataFrame) -> DataFrame:
     flags = pop.groupBy("wave").agg(F.count_if(F.col("pay_outlier")).alias("flagged"))
     qs = exact_percentiles(pop, ["wave"], "pay_usd", [0.01, 0.25, 0.5, 0.75, 0.99], ["p01", "p25", "p50", "p75", "p99"])
     return qs.join(flags, "wave", "inner").select("wave", "n", "flagged", "p01", "p25", "p50", "p75", "p99")
+
+
+def technology_remote_gap(rc_raw: DataFrame) -> DataFrame:
+    """Remote rate of the users of each tool and language against everyone else who answered, per wave.
+
+    Covers working people in comparable categories; expects ``raw_tools_used`` and ``raw_languages`` carried.
+    Each answer also counts once without an item, so one aggregate gives the users and all who answered.
+    """
+    def items(c):
+        parts = F.transform(F.split(c, ";"), lambda x: F.trim(x))
+        return F.array_distinct(F.filter(parts, lambda x: (x != "") & (x != "NA")))
+
+    kinds = F.explode(F.array(*[F.struct(F.lit(kind).alias("kind"), items(c).alias("items"))
+                                for kind, c in (("tool", "raw_tools_used"), ("language", "raw_languages"))]))
+    answers = rc_raw.filter(F.col("working") & F.col("comparable")).select("wave", "work_mode", kinds.alias("k")).filter(F.size("k.items") > 0)
+    each = answers.select("wave", "work_mode", "k.kind", F.explode(F.concat("k.items", F.array(F.lit(None).cast("string")))).alias("item"))
+    counts = each.groupBy("wave", "kind", "item").agg(_count().alias("users"), F.count_if(F.col("work_mode") == REMOTE).alias("remote_users"))
+    answered = counts.filter(F.col("item").isNull()).select("wave", "kind", F.col("users").alias("all_users"), F.col("remote_users").alias("all_remote"))
+    rated = counts.filter(F.col("item").isNotNull()).join(answered, ["wave", "kind"]).withColumn("others", F.col("all_users") - F.col("users"))
+    own = 100.0 * F.col("remote_users") / F.col("users")
+    rest = 100.0 * F.try_divide((F.col("all_remote") - F.col("remote_users")).cast("double"), F.col("others"))
+    return rated.select("wave", "kind", "item", "users", "remote_users", own.alias("remote_pct"), "others",
+                        rest.alias("others_remote_pct"), (own - rest).alias("gap"))

@@ -17,7 +17,7 @@ from wavestat.functions.keys import NOT_INFORMED_KEY, UNKNOWN_KEY, natural_key_t
 from wavestat.functions.numbers import NOT_INFORMED
 from wavestat.functions.text import is_filled
 from wavestat.operators.cube import ACTIVITY_SUBGROUP, ACTIVITY_TECH_PROXY, ACTIVITY_TOTAL
-from wavestat.operators.harmonize import FOCUS_COUNTRY
+from wavestat.operators.harmonize import FOCUS_COUNTRY, NOT_ANSWERED
 
 UNKNOWN = "Unknown"
 
@@ -310,3 +310,21 @@ def fact_integrity(name: str, source: DataFrame, fact: DataFrame) -> DataFrame:
     return j.select(F.lit(name).alias("fact"), "source_rows", F.coalesce("fact_rows", F.lit(0)).alias("fact_rows"),
                     "null_keys", "unknown_keys", "not_informed_keys", "grain_repeats",
                     F.when(ok, "pass").otherwise("fail").alias("verdict"))
+
+
+def star_join(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """The analysis base: working people with a known country and work mode, described by the dimensions.
+
+    Unknown and not-informed sizes and profiles are members like any other, so they lose no row.
+    """
+    known = fact.filter(F.col("working") & ~F.col("geo_key").isin(UNKNOWN_KEY, NOT_INFORMED_KEY)).drop("comparable", "wave")
+    category = dims["dim_category"].filter(~F.col("category").isin(NOT_ANSWERED, UNKNOWN))
+    return (
+        known.join(dims["dim_period"].select("period_key", F.col("year").alias("wave")), "period_key")
+        .join(dims["dim_geography"].select("geo_key", F.col("code").alias("country")), "geo_key")
+        .join(category.select("category_key", "category", "comparable"), "category_key")
+        .join(dims["dim_size_band"].select("size_key", F.col("band").alias("size_band")), "size_key")
+        .join(dims["dim_profile"], "profile_key")
+        .select("wave", "response_id", "country", "category", "comparable", "size_band", "role", "experience_band",
+                "pay_usd", "job_satisfaction", "respondents")
+    )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wavestat.operators import estimate as est
 from wavestat.operators import star as st
 from wavestat.plans import cubes, survey
 from wavestat.plans.checks import _rc_with_raw
@@ -105,3 +106,15 @@ def check_fact_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
         r = st.fact_integrity(name, source, fact)
         out = r if out is None else out.unionByName(r)
     return out
+
+
+def star_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Working people with a known country and work mode, read from the response fact through its dimensions."""
+    dims = _dims(spark, tables_dir, *_inputs(spark, tables_dir))
+    fact = st.fact_response(_rc_with_raw(spark, tables_dir, ("org_size",)), dims["dim_category"])
+    return st.star_join(fact, dims)
+
+
+def technology_remote_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which tools and languages go with remote work, per wave."""
+    return est.technology_remote_gap(_rc_with_raw(spark, tables_dir, ("tools_used", "languages")))
