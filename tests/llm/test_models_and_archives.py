@@ -92,6 +92,27 @@ def test_mixture_redistributes_to_siblings_first(spark):
     assert used == {("a", "big"): 190, ("a", "tiny"): 10, ("b", "x"): 100, ("b", "y"): 100}
 
 
+def test_mixture_spends_nothing_on_left_out_branches(spark):
+    sizes = {("a", "hot"): 300, ("a", "x"): 50, ("b", "y"): 200, ("b", "z"): 200, ("c", "v"): 150}
+    rows = [(i, "w " * 5, lang, source) for i, (lang, source) in enumerate((k for k, n in sizes.items() for _ in range(n // 5)))]
+    rows.append((1000, "", "a", "hot"))
+
+    def used(share: float, weights: dict) -> dict:
+        total = defaultdict(int)
+        mixed = mixture.mix_sources(spark.createDataFrame(rows, SCHEMA), levels(), weights, budget_share=share).collect()
+        assert len(mixed) == len(rows)
+        assert not next(r["epochs"] for r in mixed if r["doc_id"] == 1000)
+        for r in mixed:
+            total[r["lang"], r["source"]] += r["n_tokens"] * r["epochs"]
+        return total
+
+    # The left-out source holds a third of the tokens, so the budget fills all others.
+    assert used(0.8, {"source": {"hot": 0}}) == sizes | {("a", "hot"): 0}
+    assert used(0.8, {"lang": {"a": 0}}) == sizes | {("a", "hot"): 0, ("a", "x"): 0}
+    # Of 450 tokens language a can take only 50; what it leaves goes to the others.
+    assert used(0.5, {"source": {"hot": 0}}) == {("a", "hot"): 0, ("a", "x"): 50, ("b", "y"): 125, ("b", "z"): 125, ("c", "v"): 150}
+
+
 def test_mixture_weights_epochs_and_odd_rows(documents, corpus, nothing):
     mixed = mixture.mix_sources(documents, levels(), {"lang": {"de": 0}}, budget_share=1.0, max_epochs=3)
     rows = mixed.collect()

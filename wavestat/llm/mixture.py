@@ -10,6 +10,8 @@ Everything is a DataFrame expression.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,6 +30,7 @@ def share_budget(children: DataFrame, parent: Sequence[str], capacity: str, weig
     children leave goes to the others by weight. In order of capacity for each unit
     of weight, the full children come first, so running sums find the level at
     which the rest share. A budget above the total capacity fills every child.
+    Children of weight 0 get nothing and do not count for the level.
     """
     fill = Window.partitionBy(*parent).orderBy("ratio", *[c for c in children.columns if c not in (*parent, "ratio")])
     earlier, whole = fill.rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy(*parent)
@@ -36,7 +39,7 @@ def share_budget(children: DataFrame, parent: Sequence[str], capacity: str, weig
     left_budget = F.col(budget) - F.coalesce(F.sum(capacity).over(earlier), F.lit(0.0))
     levels = rated.withColumn("level", F.when(left_weight > 0, F.greatest(left_budget, F.lit(0.0)) / left_weight).otherwise(0.0))
     # The first child that is not full sets the level for itself and all after it; of equal ratios the first has the highest.
-    open_level = -F.min(F.when(F.col("ratio") > F.col("level"), F.struct(F.col("ratio"), (-F.col("level")).alias("level")))).over(whole)["level"]
+    open_level = -F.min(F.when((F.col(weight) > 0) & (F.col("ratio") > F.col("level")), F.struct(F.col("ratio"), (-F.col("level")).alias("level")))).over(whole)["level"]
     given = F.when(F.col(weight) <= 0, 0.0).when(open_level.isNull(), F.col(capacity)).otherwise(F.least(F.col(capacity), open_level * F.col(weight)))
     return levels.withColumn("given", given).drop("ratio", "level")
 
@@ -48,8 +51,8 @@ def mix_sources(documents: DataFrame, levels: dict[str, Column], weights: dict[s
     ``levels`` names the tree's levels from the top with an expression for each;
     a null value counts as ``unknown``. ``weights`` gives, for a level, the weights of its
     values among siblings; every other value weighs 1, and weight 0 leaves a branch
-    out. The budget is ``budget_share`` of all tokens (words between white space); a
-    leaf may be used up to ``max_epochs`` times.
+    out. The budget is ``budget_share`` of all tokens (words between white space),
+    those of left-out branches included; a leaf may be used up to ``max_epochs`` times.
 
     Returns every row with ``id``, the levels, ``n_tokens`` and ``epochs``: how many
     copies the mixture takes, 0 for none. Within a leaf each epoch takes the same seeded
@@ -64,20 +67,28 @@ def mix_sources(documents: DataFrame, levels: dict[str, Column], weights: dict[s
         F.xxhash64(F.lit(seed), F.col(id)).alias("place")).withColumn("run", F.pmod("place", F.lit(RUNS))), "mixture")
 
     runs = rows.groupBy(*names, "run").agg(F.sum("n_tokens").alias("tokens"))
-    leaves = runs.groupBy(*names).agg(F.sum("tokens").alias("tokens"))
-    nodes = None
-    for depth, name in enumerate(names):
-        parent, own = names[:depth], names[:depth + 1]
+
+    def weight_of(name: str) -> Column:
         weight = F.lit(1.0)
         for value, w in weights.get(name, {}).items():
             weight = F.when(F.col(name) == value, float(w)).otherwise(weight)
-        children = leaves.groupBy(*own).agg((F.sum("tokens") * max_epochs).cast("double").alias("capacity")).withColumn("weight", weight)
-        everything = F.sum("capacity").over(Window.partitionBy())
-        placed = children.join(nodes, parent) if parent else children.withColumn("budget", everything * budget_share / max_epochs)
+        return weight
+
+    # A leaf under a weight of 0 at any level can take nothing, so no branch above it may count on its tokens.
+    is_open = reduce(and_, [weight_of(name) > 0 for name in names])
+    leaves = runs.groupBy(*names).agg(F.sum("tokens").alias("tokens")).withColumn("open", is_open)
+    usable = F.when(F.col("open"), F.col("tokens")).otherwise(0)
+    nodes = None
+    for depth, name in enumerate(names):
+        parent, own = names[:depth], names[:depth + 1]
+        children = leaves.groupBy(*own).agg((F.sum(usable) * max_epochs).cast("double").alias("capacity"), F.sum("tokens").alias("tokens")).withColumn("weight", weight_of(name))
+        everything = F.sum("tokens").over(Window.partitionBy())
+        placed = children.join(nodes, parent) if parent else children.withColumn("budget", everything * budget_share)
+        placed = placed.drop("tokens")
         nodes = share_budget(placed, parent, "capacity", "weight", "budget").select(*own, F.col("given").alias("budget"))
 
     budgets = leaves.join(nodes, names).select(
-        *names, F.when(F.col("tokens") > 0, F.floor(F.col("budget") / F.col("tokens") + 1e-9)).otherwise(F.lit(1)).alias("full"), "tokens", "budget")
+        *names, F.when(~F.col("open"), F.lit(0)).when(F.col("tokens") > 0, F.floor(F.col("budget") / F.col("tokens") + 1e-9)).otherwise(F.lit(1)).alias("full"), "tokens", "budget")
     before = Window.partitionBy(*names).orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
     starts = runs.withColumn("before", F.coalesce(F.sum("tokens").over(before), F.lit(0))).drop("tokens")
     placed = starts.join(budgets, names).select(*names, "run", "before", "full", (F.col("budget") - F.col("full") * F.col("tokens")).alias("rest"))
