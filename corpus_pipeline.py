@@ -3,7 +3,8 @@
 Documents in no known language go, one document of each group of near-duplicates
 stays, documents with benchmark passages go, sources are mixed to their target
 weights, and the rest is dealt into shards. Each stage takes the session, the
-documents that the stage before it left and the folder of input tables.
+documents that the stage before it left and the folder of input tables. Ids may
+be null or repeat: no stage loses or multiplies documents for it.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavestat.llm import decontaminate, jobs, language_id, mixture, sharding, simhash
-from wavestat.llm.tables import materialise
+from wavestat.llm.tables import materialise, numbered
 from wavestat.sources.tables import read_table
 
 
@@ -25,27 +26,36 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs, shingle_words=4, radius=4)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Keep the document with the smallest id of each group of near-duplicates; one without an id only if none has one."""
+    rows = numbered(docs, "near_duplicates")
+    groups = simhash.near_duplicates(rows, shingle_words=4, radius=4, id="row_key").join(rows.select("row_key", "doc_id"), "row_key")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "fingerprint", "row_key"))
+    firsts = groups.groupBy("component_id").agg(first.alias("first")).select("first.row_key")
+    return rows.join(firsts, "row_key", "left_semi").select(docs.columns)
+
+
+def by_text(docs: DataFrame) -> DataFrame:
+    """Add ``text_key``, which names a document once near-duplicates, and so equal texts, are gone."""
+    return docs.withColumn("text_key", F.xxhash64("text"))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a ten-word passage of the benchmark."""
-    found = decontaminate.find_passages(docs, read_table(spark, sf_dir, "benchmark"), length=10)
+    found = decontaminate.find_passages(by_text(docs), read_table(spark, sf_dir, "benchmark"), length=10, id="text_key")
     # Written first: the list is short, and its known size spares the texts a shuffle.
-    return docs.join(materialise(found.where("contaminated").select("doc_id"), "contaminated"), "doc_id", "left_anti").select(docs.columns)
+    return by_text(docs).join(materialise(found.where("contaminated").select("text_key"), "contaminated"), "text_key", "left_anti").select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring sources to their target weights within nine tenths of all tokens, without repeating a document."""
-    mixed = mixture.mix_sources(docs, jobs.source_tree(), jobs.LANGUAGE_WEIGHTS, budget_share=0.9, max_epochs=1)
-    return docs.join(mixed.where("epochs > 0").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    mixed = mixture.mix_sources(by_text(docs), jobs.source_tree(), jobs.LANGUAGE_WEIGHTS, budget_share=0.9, max_epochs=1, id="text_key")
+    return by_text(docs).join(mixed.where("epochs > 0").select("text_key"), "text_key", "left_semi").select(docs.columns)
 
 
 def shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each document's shard and its place there."""
-    return docs.join(sharding.balanced_shards(docs, shards=8).select("doc_id", "shard", "slot"), "doc_id")
+    rows = numbered(docs, "shards")
+    return rows.join(sharding.balanced_shards(rows, shards=8, id="row_key").select("row_key", "shard", "slot"), "row_key").select(*docs.columns, "shard", "slot")
 
 
 STAGES = [

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.conftest import SCHEMA
 
@@ -29,6 +31,26 @@ def test_stages(spark, documents, corpus):
     assert {r["doc_id"] for r in final.collect()} == left["mixture"]
 
 
+def test_null_and_repeated_ids(spark, documents, corpus):
+    folder = tempfile.mkdtemp(prefix="corpus-")
+    texts = {i: t for i, t, *_ in corpus}
+    unnamed = F.when(~F.col("doc_id").isin(8, 9, 10), F.col("doc_id")).alias("doc_id")
+    many = documents.where("doc_id = 11").withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(50)))).drop("copy")
+    documents.select(unnamed, "text", "lang", "source").union(many).write.parquet(os.path.join(folder, "documents.parquet"))
+    leaked = " ".join(texts[9].split()[:12])
+    spark.createDataFrame([(1, leaked)], "item_id long, text string").write.parquet(os.path.join(folder, "benchmark.parquet"))
+    docs = spark.read.parquet(os.path.join(folder, "documents.parquet"))
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = stage(spark, docs, folder).persist()
+    left = [(r["doc_id"], r["text"]) for r in docs.collect()]
+    assert {t for i, t in left if i is None} == {texts[8], texts[10]}
+    assert left.count((11, texts[11])) == 1 and len(left) == len(set(left))
+    mixed = corpus_pipeline.mixed_sources(spark, docs, folder)
+    assert mixed.where("doc_id is null").count() > 0
+    repeated = corpus_pipeline.shards(spark, docs.union(many), folder)
+    assert repeated.count() == len(left) + 50 and repeated.where("doc_id is null").count() == 2
+
+
 def test_no_documents(spark, nothing):
     folder = tempfile.mkdtemp(prefix="corpus-")
     nothing.write.parquet(os.path.join(folder, "documents.parquet"))

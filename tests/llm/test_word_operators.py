@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import xxhash
+from pyspark.sql import functions as F
 
 from tests.llm.conftest import by_id
 from wavestat.llm import decontaminate, quality, repeats, sharding, simhash
@@ -58,6 +59,14 @@ def test_repeated_passages(documents, corpus, nothing):
     assert repeats.cut_repeats(nothing).count() == 0
 
 
+def test_repeated_passages_with_null_and_repeated_ids(spark):
+    first, second = (" ".join(f"{c}{k}" for k in range(20)) for c in "ab")
+    rows = [(None, "new " + first), (None, second), (None, second), (3, first), (1, None), *[(2, first)] * 50]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = Counter(tuple(r) for r in repeats.cut_repeats(docs).select("doc_id", "n_words", "kept_text").collect())
+    assert found == {(None, 21, "new"): 1, (None, 20, second): 1, (None, 20, ""): 1, (3, 20, ""): 1, (1, 0, ""): 1, (2, 20, first): 1, (2, 20, ""): 49}
+
+
 def test_streamed_groups_do_not_depend_on_batches():
     import pyarrow as pa
 
@@ -93,6 +102,15 @@ def test_benchmark_passages(spark, documents, corpus, nothing):
     assert decontaminate.find_passages(documents, table.limit(0)).where("contaminated").count() == 0
 
 
+def test_benchmark_passages_with_null_and_repeated_ids(spark):
+    passage = "one two three four five six seven eight nine ten"
+    rows = [(None, "x " + passage), (None, "clean"), (4, "clean"), (4, passage + " y z"), *[(2, passage)] * 50]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = decontaminate.find_passages(docs, spark.createDataFrame([(1, passage)], "item_id long, text string"))
+    counts = Counter(tuple(r) for r in found.select("doc_id", "n_words", "n_hit", F.size("items")).collect())
+    assert counts == {(None, 11, 10, 1): 1, (None, 1, 0, 0): 1, (4, 1, 0, 0): 1, (4, 12, 10, 1): 1, (2, 10, 10, 1): 50}
+
+
 def test_near_matches_allow_other_word_order(spark):
     docs = spark.createDataFrame([(1, "x one two three five four six seven eight nine ten y"), (2, "one two three")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "one two three four five six seven eight nine ten")], "item_id long, text string")

@@ -11,7 +11,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wavestat.llm.bytescan import LOWER, PLAIN_WORDS, Texts, covered, run_hashes, slices, word_hashes, words
@@ -28,11 +28,16 @@ def terms(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return word_hashes(lowered, found), found.first
 
 
+def text_key(id: str, text: str) -> Column:
+    """Names a text in joins: rows have equal keys only if both id and text are equal, and null ids have keys too."""
+    return F.xxhash64(F.col(id).cast("long"), F.col(text))
+
+
 def build_index(documents: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """Store the postings of every token.
 
     Rows with a ``term`` hold its ``positions`` in a ``block``; rows without one place a text in
-    its block: its ``id``, first position and number of words. A null text has no words.
+    its block: its ``id``, ``key``, first position and number of words. A null text has no words.
     """
 
     def index(batches):
@@ -54,13 +59,13 @@ def build_index(documents: DataFrame, id: str = "doc_id", text: str = "text") ->
                 starts = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1])) if len(ranked) else np.zeros(0, np.int64)
                 lists = pa.ListArray.from_arrays(pa.array(np.append(starts, len(ranked)), pa.int32()), pa.array(order))
                 n, m = last - first, len(starts)
-                yield pa.RecordBatch.from_arrays([pa.array([block] * n), none(n, pa.int64()), none(n, pa.list_(pa.int32())), batch.column(0).slice(first, n), pa.array(np.cumsum(counts) - counts, pa.int64()), pa.array(counts, pa.int64())], names)
-                yield pa.RecordBatch.from_arrays([pa.array([block] * m, pa.string()), pa.array(ranked[starts].view(np.int64)), lists, none(m, pa.int64()), none(m, pa.int64()), none(m, pa.int64())], names)
+                yield pa.RecordBatch.from_arrays([pa.array([block] * n), none(n, pa.int64()), none(n, pa.list_(pa.int32())), batch.column(0).slice(first, n), batch.column(2).slice(first, n), pa.array(np.cumsum(counts) - counts, pa.int64()), pa.array(counts, pa.int64())], names)
+                yield pa.RecordBatch.from_arrays([pa.array([block] * m, pa.string()), pa.array(ranked[starts].view(np.int64)), lists, *[none(m, pa.int64())] * 4], names)
                 first = last
 
-    names = ["block", "term", "positions", "id", "first", "n_words"]
-    rows = documents.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
-    return materialise(rows.mapInArrow(index, "block string, term long, positions array<int>, id long, first long, n_words long"), "postings")
+    names = ["block", "term", "positions", "id", "key", "first", "n_words"]
+    rows = documents.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"), text_key(id, text).alias("key"))
+    return materialise(rows.mapInArrow(index, "block string, term long, positions array<int>, id long, key long, first long, n_words long"), "postings")
 
 
 def phrases(items: DataFrame, length: int, id: str = "item_id", text: str = "text") -> DataFrame:
@@ -85,7 +90,7 @@ def phrases(items: DataFrame, length: int, id: str = "item_id", text: str = "tex
 def candidates(index: DataFrame, wanted: DataFrame, slack: int) -> DataFrame:
     """Places where the rarest terms of a phrase stand as in the phrase, up to ``slack`` words off.
 
-    Takes distinct phrases with their terms; returns ``id``, ``phrase``, ``terms`` and ``start``, a word of the text.
+    Takes distinct phrases with their terms; returns ``key``, ``phrase``, ``terms`` and ``start``, a word of the text.
     """
     postings = index.where("term is not null").select("block", "term", "positions")
     places = wanted.select("phrase", F.posexplode("terms").alias("offset", "term"))
@@ -109,11 +114,11 @@ def candidates(index: DataFrame, wanted: DataFrame, slack: int) -> DataFrame:
 
     # The text of a place is the last one of its block that begins at or before it.
     place = F.greatest("start", F.lit(0))
-    texts = index.where("term is null and n_words > 0").select("block", F.col("first").alias("at"), F.lit(None).cast("long").alias("phrase"), "id", "first")
+    texts = index.where("term is null and n_words > 0").select("block", F.col("first").alias("at"), F.lit(None).cast("long").alias("phrase"), "key", "first")
     both = texts.unionByName(met.select("block", place.alias("at"), "phrase"), allowMissingColumns=True)
     behind = Window.partitionBy("block").orderBy("at", F.col("phrase").isNotNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    owned = both.select("phrase", "at", F.last("id", True).over(behind).alias("id"), F.last("first", True).over(behind).alias("first")).where("phrase is not null")
-    return owned.select("id", "phrase", (F.col("at") - F.col("first")).alias("start")).distinct().join(wanted, "phrase")
+    owned = both.select("phrase", "at", F.last("key", True).over(behind).alias("key"), F.last("first", True).over(behind).alias("first")).where("phrase is not null")
+    return owned.select("key", "phrase", (F.col("at") - F.col("first")).alias("start")).distinct().join(wanted, "phrase")
 
 
 def find_passages(documents: DataFrame, items: DataFrame, length: int = 10, slack: int = 2, id: str = "doc_id", text: str = "text",
@@ -123,12 +128,12 @@ def find_passages(documents: DataFrame, items: DataFrame, length: int = 10, slac
     Returns ``id`` (a whole number), ``n_words``, ``n_hit`` (words in exact matches), ``items`` (sorted ids, as
     strings, of items with an exact match), ``near_items`` (the same for items whose phrase
     has all its words within ``slack`` words of its length, in any order) and ``contaminated``.
-    Null texts and items have no words; equal phrases of several items count for each.
+    Every row gives one row, also with a null id or repeated. Null texts and items have no words; equal phrases of several items count for each.
     """
     index = build_index(documents, id, text)
     cut = materialise(phrases(items, length, item_id, item_text), "postings")
     found = candidates(index, cut.select("phrase", "terms").dropDuplicates(["phrase"]), slack)
-    places = materialise(found.groupBy("id").agg(F.collect_list(F.struct("phrase", "start", "terms")).alias("places")), "postings")
+    places = materialise(found.groupBy("key").agg(F.collect_list(F.struct("phrase", "start", "terms")).alias("places")), "postings")
 
     def compare(batches):
         for batch in batches:
@@ -148,13 +153,13 @@ def find_passages(documents: DataFrame, items: DataFrame, length: int = 10, slac
                     hits.append(int(hit.sum()))
                     exact.append(list(same))
                     near.append(list(close - same))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, last - first), pa.array(hits, pa.int64()), pa.array(exact, pa.list_(pa.int64())), pa.array(near, pa.list_(pa.int64()))], ["id", "n_hit", "exact", "near"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, last - first), pa.array(hits, pa.int64()), pa.array(exact, pa.list_(pa.int64())), pa.array(near, pa.list_(pa.int64()))], ["key", "n_hit", "exact", "near"])
 
-    rows = documents.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text")).join(places, "id")
-    compared = materialise(rows.mapInArrow(compare, "id long, n_hit long, exact array<long>, near array<long>"), "postings")
-    named = lambda column, name: compared.select("id", F.explode(column).alias("phrase")).join(cut.select("phrase", "item"), "phrase").groupBy("id").agg(F.sort_array(F.collect_set("item")).alias(name))
-    texts = index.where("term is null").select("id", "n_words")
-    joined = texts.join(compared.select("id", "n_hit"), "id", "left").join(named("exact", "items"), "id", "left").join(named("near", "near_items"), "id", "left")
+    rows = documents.select(text_key(id, text).alias("key"), F.col(text).alias("text")).join(places, "key")
+    compared = materialise(rows.mapInArrow(compare, "key long, n_hit long, exact array<long>, near array<long>").dropDuplicates(["key"]), "postings")
+    named = lambda column, name: compared.select("key", F.explode(column).alias("phrase")).join(cut.select("phrase", "item"), "phrase").groupBy("key").agg(F.sort_array(F.collect_set("item")).alias(name))
+    texts = index.where("term is null").select("id", "key", "n_words")
+    joined = texts.join(compared.select("key", "n_hit"), "key", "left").join(named("exact", "items"), "key", "left").join(named("near", "near_items"), "key", "left")
     none = F.array().cast("array<string>")
     return joined.select(F.col("id").alias(id), "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("items", none).alias("items"),
                          F.coalesce("near_items", none).alias("near_items"), (F.coalesce("n_hit", F.lit(0)) > 0).alias("contaminated"))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wavestat.llm.bytescan import SPACED_WORDS, Texts, covered, run_hashes, slices, whole_runs, word_hashes, words
-from wavestat.llm.tables import materialise
+from wavestat.llm.tables import materialise, numbered
 
 ANCHOR_WORDS = 6
 
@@ -88,15 +88,21 @@ def _later_windows(batches):
 
 
 def cut_repeats(documents: DataFrame, window: int = 13, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Remove every word covered by a window of words that also starts in a row with a smaller id.
+    """Remove every word covered by a window of words that also starts in an earlier row.
 
-    Words lie between white space and are compared unchanged. Returns ``id`` (a
+    Rows stand in the order of their ids, null ids last; rows with equal ids, or with none,
+    stand in a fixed order of their texts. So of a repeated row only one keeps its windows.
+    Words lie between white space and are compared unchanged. Returns for every row ``id`` (a
     whole number), ``n_words``, ``n_removed``, ``kept_text`` (kept words joined by one
     space) and ``kept_sha256`` of it. A null text has no words. Repeats within one
     row stay. Rows with equal whole texts share the work of the first of them.
     """
-    texts = documents.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
-    keys = materialise(texts.select("id", F.xxhash64("text").alias("key")), "repeats")
+    texts = numbered(documents.select(F.col(id).cast("long").alias("given"), F.col(text).alias("text")), "repeats")
+    # From here on ``id`` is a row's place in the order. The row's own number comes last, so no range of places holds many equal rows.
+    order = [F.col("given").asc_nulls_last(), F.col("key"), F.col("row_key")]
+    ordered = texts.select("row_key", "given", F.xxhash64("text").alias("key")).repartitionByRange(*order).sortWithinPartitions(*order)
+    keys = materialise(ordered.withColumn("id", F.monotonically_increasing_id()), "repeats")
+    texts = texts.select("row_key", "text")
 
     def seeds(batches):
         for batch in batches:
@@ -112,7 +118,7 @@ def cut_repeats(documents: DataFrame, window: int = 13, id: str = "doc_id", text
     anchors = shared.groupBy("key").agg(F.collect_set("anchor").alias("anchors"))
     firsts = keys.groupBy("key").agg(F.min("id").alias("first")).join(anchors, "key", "left")
     is_copy = F.col("id") != F.col("first")
-    marks = materialise(keys.join(firsts, "key").select("id", is_copy.alias("copy"), F.when(~is_copy, F.col("anchors")).alias("anchors")), "repeats")
+    marks = materialise(keys.join(firsts, "key").select("row_key", "given", "id", is_copy.alias("copy"), F.when(~is_copy, F.col("anchors")).alias("anchors")), "repeats")
 
     def extend(batches):
         for batch in batches:
@@ -130,8 +136,8 @@ def cut_repeats(documents: DataFrame, window: int = 13, id: str = "doc_id", text
                 useful = new | (id_ > firsts)
                 yield _batch(["window", "id", "known"], window_[useful], id_[useful], ~new[useful])
 
-    # The texts are dealt out by id once; both joins below read that same exchange.
-    candidates = texts.join(marks, "id").where("anchors is not null").select("id", "text", "anchors").mapInArrow(extend, "window long, id long, known boolean")
+    # The texts are dealt out by their numbers once; both joins below read that same exchange.
+    candidates = texts.join(marks, "row_key").where("anchors is not null").select("id", "text", "anchors").mapInArrow(extend, "window long, id long, known boolean")
     # Only the first row of a window in each slice has to meet the others, so a passage that very many texts hold is spread out.
     meeting = F.when(F.col("known"), F.xxhash64("window", "id")).otherwise(F.col("window"))
     later = candidates.repartition(meeting).sortWithinPartitions("window", "id").mapInArrow(_later_windows, "id long, window long")
@@ -159,5 +165,6 @@ def cut_repeats(documents: DataFrame, window: int = 13, id: str = "doc_id", text
                 n_words, n_removed, kept_text, sha = zip(*out)
                 yield _batch(["id", "n_words", "n_removed", "kept_text", "kept_sha256"], batch.column(0), n_words, n_removed, kept_text, sha)
 
-    joined = texts.join(marks, "id").join(repeated, "id", "left").select("id", "text", "copy", "windows")
+    verdicts = marks.select("row_key", "given", "id", "copy").join(repeated, "id", "left")
+    joined = texts.join(verdicts, "row_key").select("given", "text", "copy", "windows")
     return joined.mapInArrow(cut, "id long, n_words long, n_removed long, kept_text string, kept_sha256 string").withColumnRenamed("id", id)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wavestat.session import new_run_folder
 
@@ -17,3 +18,11 @@ def materialise(df: DataFrame, purpose: str) -> DataFrame:
     folder = new_run_folder(df.sparkSession, purpose)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def numbered(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a DataFrame with ``row_key``, a number that no other row has, and read it back.
+
+    Results joined on it reach each row once, also where ids are null or rows repeat.
+    """
+    return materialise(df.withColumn("row_key", F.monotonically_increasing_id()), purpose)
