@@ -118,6 +118,15 @@ def test_near_matches_allow_other_word_order(spark):
     assert found == {1: (["1"], False), 2: ([], False)}
 
 
+def test_near_matches_at_the_start_of_a_text_and_with_swapped_halves(spark):
+    item = "one two three four five six seven eight nine ten"
+    texts = ["a text before", "three four five six seven eight nine ten two one", "six seven eight nine ten one two three four five",
+             "ten one two three four five six seven eight nine", "one two three four five", "six seven eight nine ten", item]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = by_id(decontaminate.find_passages(docs, spark.createDataFrame([(1, item)], "item_id long, text string")), "near_items")
+    assert found == {0: [], 1: ["1"], 2: ["1"], 3: ["1"], 4: [], 5: [], 6: []}
+
+
 def naive_fingerprint(text: str | None) -> int:
     words = SPACED.findall(lower(text or ""))
     shingles = [" ".join(words[i:i + 4]) for i in range(max(1, len(words) - 3))] if words else []

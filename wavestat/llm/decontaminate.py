@@ -1,9 +1,9 @@
 """Finding benchmark passages in training texts with a positional inverted index.
 
 The index holds, for every block of texts and every term, the positions of the
-term. A test phrase is looked up by its rarest terms: their position lists,
-shifted by each term's place in the phrase, are intersected. Where they meet the
-phrase is compared word by word, exactly and with some slack.
+term. A test phrase is looked up by its rarest terms: where the rarest one stands,
+the next ones must stand nearby. Where they meet the phrase is compared word by
+word, exactly and, with some slack, in any order.
 """
 
 from __future__ import annotations
@@ -88,37 +88,49 @@ def phrases(items: DataFrame, length: int, id: str = "item_id", text: str = "tex
 
 
 def candidates(index: DataFrame, wanted: DataFrame, slack: int) -> DataFrame:
-    """Places where the rarest terms of a phrase stand as in the phrase, up to ``slack`` words off.
+    """Places where the rarest terms of a phrase stand within one span of its length and ``slack`` words on either side.
 
-    Takes distinct phrases with their terms; returns ``key``, ``phrase``, ``terms`` and ``start``, a word of the text.
+    Takes distinct phrases with their terms; returns ``key``, ``phrase``, ``terms``, ``at``, the rarest
+    term's place in the text, and ``start``, where the phrase would begin, which can lie before the text.
     """
     postings = index.where("term is not null").select("block", "term", "positions")
-    places = wanted.select("phrase", F.posexplode("terms").alias("offset", "term"))
+    places = wanted.select("phrase", F.size("terms").alias("size"), F.posexplode("terms").alias("offset", "term"))
     # Small tables are written first, so that their known size lets the postings stay where they are.
     frequency = postings.join(materialise(places.select("term").distinct(), "postings"), "term").groupBy("term").agg(F.sum(F.size("positions")).alias("frequency"))
     phrase = Window.partitionBy("phrase")
     ranked = places.join(frequency, "term", "left").withColumn("rank", F.row_number().over(phrase.orderBy("frequency", "offset")))
     # A phrase with a term that no text has cannot occur.
     known = ranked.withColumn("rarest", F.min(F.coalesce("frequency", F.lit(0))).over(phrase)).where((F.col("rarest") > 0) & (F.col("rank") <= RARE_TERMS))
-    probes = materialise(known.select("phrase", "offset", "term", "rank"), "postings")
+    probes = materialise(known.select("phrase", "size", "offset", "term", "rank"), "postings")
     lists = materialise(postings.join(materialise(probes.select("term").distinct(), "postings"), "term"), "postings")
 
-    # The rarest term proposes places; the lists of the next ones, shifted by their offsets, must agree.
-    met = lists.join(probes.where("rank = 1"), "term").select("block", "phrase", "offset", F.explode("positions").alias("position"))
-    met = met.select("block", "phrase", (F.col("position") - F.col("offset")).alias("start"))
+    # The rarest term proposes places; the next ones must stand in place or, with slack, anywhere in a span around it.
+    met = lists.join(probes.where("rank = 1"), "term").select("block", "phrase", "size", "offset", F.explode("positions").alias("at"))
     for rank in range(2, RARE_TERMS + 1):
-        own = probes.where(F.col("rank") == rank).select("phrase", "offset", "term")
+        own = probes.where(F.col("rank") == rank).select("phrase", F.col("offset").alias("next"), "term")
         due = met.join(own, "phrase", "left")
-        agrees = F.exists("positions", lambda p: F.abs(p - F.col("offset") - F.col("start")) <= slack)
-        met = due.join(lists, ["block", "term"], "left").where(F.col("term").isNull() | agrees).select("block", "phrase", "start")
+        near = lambda p: F.abs(p - F.col("at")) < F.col("size") + 2 * slack
+        agrees = F.exists("positions", near if slack else lambda p: p - F.col("at") == F.col("next") - F.col("offset"))
+        met = due.join(lists, ["block", "term"], "left").where(F.col("term").isNull() | agrees).select("block", "phrase", "size", "offset", "at")
 
     # The text of a place is the last one of its block that begins at or before it.
-    place = F.greatest("start", F.lit(0))
-    texts = index.where("term is null and n_words > 0").select("block", F.col("first").alias("at"), F.lit(None).cast("long").alias("phrase"), "key", "first")
-    both = texts.unionByName(met.select("block", place.alias("at"), "phrase"), allowMissingColumns=True)
+    texts = index.where("term is null and n_words > 0").select("block", F.col("first").alias("at"), F.lit(None).cast("long").alias("phrase"), F.lit(None).cast("int").alias("offset"), "key", "first")
+    both = texts.unionByName(met.select("block", F.col("at").cast("long"), "phrase", "offset"), allowMissingColumns=True)
     behind = Window.partitionBy("block").orderBy("at", F.col("phrase").isNotNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    owned = both.select("phrase", "at", F.last("key", True).over(behind).alias("key"), F.last("first", True).over(behind).alias("first")).where("phrase is not null")
-    return owned.select("key", "phrase", (F.col("at") - F.col("first")).alias("start")).distinct().join(wanted, "phrase")
+    owned = both.select("phrase", "at", "offset", F.last("key", True).over(behind).alias("key"), F.last("first", True).over(behind).alias("first")).where("phrase is not null")
+    at = F.col("at") - F.col("first")
+    return owned.select("key", "phrase", at.alias("at"), (at - F.col("offset")).alias("start")).join(wanted, "phrase")
+
+
+def holds_all(own: np.ndarray, at: int, wanted: np.ndarray, span: int) -> bool:
+    """Whether some run of ``span`` words around word ``at`` has every wanted term."""
+    missing, last = set(wanted.tolist()), {}
+    for k, term in enumerate(own[max(0, at - span + 1):at + span].tolist()):
+        if term in missing:
+            last[term] = k
+            if len(last) == len(missing) and k - min(last.values()) < span:
+                return True
+    return False
 
 
 def find_passages(documents: DataFrame, items: DataFrame, length: int = 10, slack: int = 2, id: str = "doc_id", text: str = "text",
@@ -126,14 +138,14 @@ def find_passages(documents: DataFrame, items: DataFrame, length: int = 10, slac
     """Mark the words of each text that lie in a phrase of a test item.
 
     Returns ``id`` (a whole number), ``n_words``, ``n_hit`` (words in exact matches), ``items`` (sorted ids, as
-    strings, of items with an exact match), ``near_items`` (the same for items whose phrase
-    has all its words within ``slack`` words of its length, in any order) and ``contaminated``.
+    strings, of items with an exact match), ``near_items`` (the same for items with a
+    phrase that has no exact match but all its words, in any order, within its length and ``slack`` words on either side) and ``contaminated``.
     Every row gives one row, also with a null id or repeated. Null texts and items have no words; equal phrases of several items count for each.
     """
     index = build_index(documents, id, text)
     cut = materialise(phrases(items, length, item_id, item_text), "postings")
     found = candidates(index, cut.select("phrase", "terms").dropDuplicates(["phrase"]), slack)
-    places = materialise(found.groupBy("key").agg(F.collect_list(F.struct("phrase", "start", "terms")).alias("places")), "postings")
+    places = materialise(found.groupBy("key").agg(F.collect_list(F.struct("phrase", "at", "start", "terms")).alias("places")), "postings")
 
     def compare(batches):
         for batch in batches:
@@ -145,10 +157,10 @@ def find_passages(documents: DataFrame, items: DataFrame, length: int = 10, slac
                     for place in batch.column(2)[first + k].as_py():
                         wanted = np.array(place["terms"])
                         at, size = place["start"], len(wanted)
-                        if np.array_equal(own[at:at + size], wanted):
+                        if at >= 0 and np.array_equal(own[at:at + size], wanted):
                             hit[at:at + size] = True
                             same.add(place["phrase"])
-                        elif slack and np.isin(wanted, own[max(0, at - slack):at + size + slack]).all():
+                        elif slack and place["phrase"] not in close and holds_all(own, place["at"], wanted, size + 2 * slack):
                             close.add(place["phrase"])
                     hits.append(int(hit.sum()))
                     exact.append(list(same))
