@@ -29,3 +29,9 @@ def test_plan_has_no_python_udf_or_nested_loop(spark, small_dir, name):
 def test_clean_table_scan_reads_only_needed_columns(spark, small_dir):
     plan = physical_plan(catalog.JOBS["category_share_trend"](spark, small_dir))
     assert "comments" not in plan and "tools_used" not in plan
+
+
+def test_concentration_share_ranks_without_a_window(spark, small_dir):
+    from wavestat.plans import cubes
+
+    assert "Window" not in physical_plan(cubes.concentration_share(spark, small_dir))
