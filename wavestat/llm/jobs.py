@@ -10,7 +10,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wavestat.llm import decontaminate, language_id, mixture, quality, repeats, sharding, simhash, token_counts, toxicity, warc
+from wavestat.llm import (
+    alignment, decontaminate, language_id, mixture, pieces, quality, ranked_search, repeats, sharding, simhash, token_counts, toxicity, warc,
+)
 from wavestat.sources.tables import read_table
 
 
@@ -86,3 +88,23 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = read_table(spark, tables_dir, "documents")
     detector = toxicity.train(documents, read_table(spark, tables_dir, "labels").where(~held_out()))
     return toxicity.score(documents, detector, threshold=0.7, keep={"held_out": held_out()})
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the byte-level and the SentencePiece tokenizer in the folder that TOKENIZER_DIR names split every document."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    digest = lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+    found = alignment.align_tokenizers(read_table(spark, tables_dir, "documents"), *files, summary=digest)
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
+
+
+def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids of every document under the SentencePiece vocabulary in the folder that TOKENIZER_DIR names, and the text they decode to."""
+    coded = pieces.encode_and_decode(read_table(spark, tables_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    ids = F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256)
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), ids.alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"), "confirmed")
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), most=10)
