@@ -3,7 +3,9 @@
 A table is a folder of numbered versions. A full replace writes a new version,
 which readers see once it is complete; so an interrupted write changes nothing, a
 table may be computed from its own last version, and results read earlier stay
-readable. Old versions are kept for whoever owns the folder to remove. A guarded
+readable. Old versions are kept for whoever owns the folder to remove. Rows added
+to a version lie in folders beside it, which count once complete, so a load costs
+what it brings and not what stands. A table has one writer at a time. A guarded
 write validates first and writes only when every rule holds.
 """
 
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wavestat.functions.keys import row_hash
 from wavestat.operators.quality import Rule, require_no_violations
-from wavestat.session import names_in, path_exists
+from wavestat.session import names_in, new_run_folder, path_exists
 
 AUDIT_COLUMNS = {"survey_responses": ("source_file", "batch_id", "ingested_at")}
 
@@ -29,6 +31,7 @@ def with_comments(df: DataFrame, comments: dict[str, str]) -> DataFrame:
 
 
 VERSION = "version-"
+ADDITION = "added-to-"
 
 
 def _versions(spark: SparkSession, path: str) -> list[str]:
@@ -48,7 +51,17 @@ def read_current(spark: SparkSession, path: str) -> DataFrame:
     folder = current_version(spark, path)
     if folder is None:
         raise FileNotFoundError(f"no complete table at {path}")
-    return spark.read.parquet(folder)
+    added = [f"{path}/{name}" for name in _additions(spark, path, folder)]
+    return spark.read.parquet(folder, *(f for f in added if path_exists(spark, f"{f}/_SUCCESS")))
+
+
+def _additions(spark: SparkSession, path: str, version: str) -> list[str]:
+    """Names of the folders with rows added to a version, complete or not."""
+    return [n for n in names_in(spark, path) if n.startswith(_addition(version))]
+
+
+def _addition(version: str) -> str:
+    return f"{ADDITION}{version.rsplit(VERSION, 1)[1]}-"
 
 
 def table_overwrite(df: DataFrame, path: str, comments: dict[str, str] | None = None) -> DataFrame:
@@ -62,15 +75,32 @@ def table_overwrite(df: DataFrame, path: str, comments: dict[str, str] | None =
     return df.sparkSession.read.parquet(folder)
 
 
-def guarded_write(df: DataFrame, path: str, rules: list[Rule], key: list[str]) -> DataFrame:
-    """Write only if no rule is violated; otherwise raise and leave the old table as it was."""
-    require_no_violations(df, rules, key)
-    return table_overwrite(df, path)
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """Write rows to the shared work folder and read them back, for checks that must precede a write to a table."""
+    folder = new_run_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def upsert(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``source`` replace or add their keys; other target rows stay. Source keys must be unique."""
-    return target.join(source.select(*keys), keys, "left_anti").unionByName(source.select(*target.columns))
+def missing_rows(df: DataFrame, path: str, key: list[str]) -> DataFrame:
+    """The rows of ``df`` whose key the table at ``path`` lacks.
+
+    Of the table only the key columns are read, and only keys that ``df`` has are kept for the comparison.
+    """
+    standing = read_current(df.sparkSession, path).select(*key).join(df.select(*key), key, "left_semi")
+    return df.join(standing, key, "left_anti").select(df.columns)
+
+
+def add_rows(df: DataFrame, path: str) -> None:
+    """Add rows to the table at ``path`` without touching those that stand; none of them is seen before all are written."""
+    spark = df.sparkSession
+    columns = read_current(spark, path).columns
+    if set(columns) != set(df.columns):
+        raise ValueError(f"the table has the columns {columns}, the new rows {df.columns}")
+    version = current_version(spark, path)
+    taken = _additions(spark, path, version)
+    number = int(taken[-1].rsplit("-", 1)[1]) + 1 if taken else 1
+    df.select(*columns).write.parquet(f"{path}/{_addition(version)}{number:010d}")
 
 
 def column_backfill(df: DataFrame, name: str, predicate: Column, value: Column, position: int | None = None) -> DataFrame:
@@ -82,6 +112,24 @@ def column_backfill(df: DataFrame, name: str, predicate: Column, value: Column,
     return df.select(*cols[:at], F.when(predicate, value).alias(name), *cols[at:])
 
 
+def add_column(spark: SparkSession, path: str, name: str, after: str, predicate: Column, value: Column) -> None:
+    """Give the table at ``path`` a column next to ``after``, filled where ``predicate`` holds; a table that has it stays as it is."""
+    table = read_current(spark, path)
+    if name not in table.columns:
+        table_overwrite(column_backfill(table, name, predicate, value, table.columns.index(after) + 1), path)
+
+
+def guarded_write(df: DataFrame, path: str, rules: list[Rule], key: list[str]) -> DataFrame:
+    """Write only if no rule is violated; otherwise raise and leave the old table as it was."""
+    require_no_violations(df, rules, key)
+    return table_overwrite(df, path)
+
+
+def upsert(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``source`` replace or add their keys; other target rows stay. Source keys must be unique."""
+    return target.join(source.select(*keys), keys, "left_anti").unionByName(source.select(*target.columns))
+
+
 def export_csv(df: DataFrame, folder: str) -> DataFrame:
     """Write a headed CSV folder (replacing an earlier export) and read it back with the same schema."""
     df.write.mode("overwrite").option("header", True).option("escape", '"').csv(folder)

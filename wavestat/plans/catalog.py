@@ -10,6 +10,7 @@ _MODULES = {
         "category_share_trend", "ambiguous_category_bounds", "stratum_scenario_rates", "standardized_rate",
         "nonresponse_bounds", "share_within_group", "focus_vs_rest", "pooled_wave_rate", "segment_rates",
         "min_base_ranking", "top_bottom_k", "score_summary", "standardized_mean", "effect_size", "quantile_summary",
+        "raked_remote_rate",
     ],
     cubes: [
         "cube_raw_load", "symbol_decode", "telework_estimates_clean", "occupation_series_clean",
@@ -37,7 +38,7 @@ _MODULES = {
         "iqr_outliers_approx", "attribute_quality_profile", "data_dictionary",
     ],
     model: ["binomial_cells", "logistic_odds_ratios", "quasi_binomial_dispersion", "wald_contrasts"],
-    storage: ["guarded_write", "result_export", "snapshot_diff", "table_fingerprint", "ingest_shape_check"],
+    storage: ["guarded_write", "result_export", "snapshot_diff", "table_fingerprint", "ingest_shape_check", "wave_intake", "column_backfill"],
     pipeline: ["full_refresh", "star_build", "quality_run", "analysis_views_refresh", "catalog_refresh"],
 }
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wavestat.operators import estimate as est
 from wavestat.operators import harmonize as hz
+from wavestat.operators import raking
 from wavestat.sources.crosswalk import load_crosswalk, load_size_labels, survey_waves
 from wavestat.sources.tables import Tables
 
@@ -111,6 +112,11 @@ def effect_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     return est.effect_size(est.score_moments(rc), est.standardized_mean(rc))
 
 
+def raked_remote_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remote rate of every wave as if its respondents had the employment, country and experience mix of the reference wave."""
+    return raking.raked_remote_rate(respondents(spark, tables_dir))
+
+
 def quantile_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return est.quantile_summary(respondents(spark, tables_dir))
 
