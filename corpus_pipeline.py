@@ -4,7 +4,8 @@ Documents in no known language go, one document of each group of near-duplicates
 stays, documents with benchmark passages go, sources are mixed to their target
 weights, and the rest is dealt into shards. Each stage takes the session, the
 documents that the stage before it left and the folder of input tables. Ids may
-be null or repeat: no stage loses or multiplies documents for it.
+be null or repeat: no stage loses or multiplies documents for it. Columns beside
+``doc_id``, ``text``, ``lang`` and ``source`` pass through under any name.
 """
 
 from __future__ import annotations
@@ -13,49 +14,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavestat.llm import decontaminate, jobs, language_id, mixture, sharding, simhash
-from wavestat.llm.tables import materialise, numbered
+from wavestat.llm.tables import keyed, materialise, without
 from wavestat.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter and those whose language stays in doubt."""
+    rows = keyed(docs, "language")
     trees = language_id.train(docs.where(~jobs.held_out()))
-    found = language_id.identify(docs, trees, keep={f"own_{c}": F.col(c) for c in docs.columns})
-    sure = (F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= 0.5)
-    return found.where(sure).select(*[F.col(f"own_{c}").alias(c) for c in docs.columns])
+    found = language_id.identify(rows.select("key", "row.text"), trees, id="key")
+    return without(rows, found.where((F.col("lang_pred") == language_id.UNDETERMINED) | (F.col("score") < 0.5)), "language")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates; one without an id only if none has one."""
-    rows = numbered(docs, "near_duplicates")
-    groups = simhash.near_duplicates(rows, shingle_words=4, radius=4, id="row_key").join(rows.select("row_key", "doc_id"), "row_key")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "fingerprint", "row_key"))
-    firsts = groups.groupBy("component_id").agg(first.alias("first")).select("first.row_key")
-    return rows.join(firsts, "row_key", "left_semi").select(docs.columns)
+    rows = keyed(docs, "near_duplicates")
+    # In this order the smallest member of a group is the one to keep.
+    rank = F.struct(F.col("row.doc_id").isNull().alias("unnamed"), F.col("row.doc_id").alias("doc_id"), "key")
+    groups = simhash.near_duplicates(rows.select(rank.alias("rank"), "row.text"), shingle_words=4, radius=4, id="rank")
+    return without(rows, groups.where("rank != component_id").select("rank.key"), "near_duplicates")
 
 
 def by_text(docs: DataFrame) -> DataFrame:
-    """Add ``text_key``, which names a document once near-duplicates, and so equal texts, are gone."""
-    return docs.withColumn("text_key", F.xxhash64("text"))
+    """Rows as in ``keyed``, but equal texts have equal keys, so decisions on them do not depend on where they are stored."""
+    return docs.select(F.xxhash64("text").alias("key"), F.struct("*").alias("row"))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a ten-word passage of the benchmark."""
-    found = decontaminate.find_passages(by_text(docs), read_table(spark, sf_dir, "benchmark"), length=10, id="text_key")
-    # Written first: the list is short, and its known size spares the texts a shuffle.
-    return by_text(docs).join(materialise(found.where("contaminated").select("text_key"), "contaminated"), "text_key", "left_anti").select(docs.columns)
+    rows = by_text(docs)
+    found = decontaminate.find_passages(rows.select("key", "row.text"), read_table(spark, sf_dir, "benchmark"), length=10, id="key")
+    return without(rows, found.where("contaminated"), "decontamination")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring sources to their target weights within nine tenths of all tokens, without repeating a document."""
-    mixed = mixture.mix_sources(by_text(docs), jobs.source_tree(), jobs.LANGUAGE_WEIGHTS, budget_share=0.9, max_epochs=1, id="text_key")
-    return by_text(docs).join(mixed.where("epochs > 0").select("text_key"), "text_key", "left_semi").select(docs.columns)
+    rows = by_text(docs)
+    mixed = mixture.mix_sources(rows.select("key", "row.text", "row.lang", "row.source"), jobs.source_tree(), jobs.LANGUAGE_WEIGHTS,
+                                budget_share=0.9, max_epochs=1, id="key")
+    return without(rows, mixed.groupBy("key").agg(F.max("epochs").alias("epochs")).where("epochs = 0"), "mixture")
 
 
 def shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's shard and its place there."""
-    rows = numbered(docs, "shards")
-    return rows.join(sharding.balanced_shards(rows, shards=8, id="row_key").select("row_key", "shard", "slot"), "row_key").select(*docs.columns, "shard", "slot")
+    """Add each document's ``shard`` and its place there, ``slot``, in place of columns that had these names."""
+    rows = keyed(docs, "shards")
+    placed = sharding.balanced_shards(rows.select("key", "row.text"), shards=8, id="key").select("key", "shard", "slot")
+    own = [F.col("row").getField(c).alias(c) for c in docs.columns if c not in ("shard", "slot")]
+    return rows.join(placed, "key").select(*own, "shard", "slot")
 
 
 STAGES = [

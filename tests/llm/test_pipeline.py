@@ -56,3 +56,15 @@ def test_no_documents(spark, nothing):
     nothing.write.parquet(os.path.join(folder, "documents.parquet"))
     spark.createDataFrame([], "item_id long, text string").write.parquet(os.path.join(folder, "benchmark.parquet"))
     assert corpus_pipeline.run(spark, folder).count() == 0
+
+
+def test_columns_of_any_name_pass_through(spark, documents):
+    folder = tempfile.mkdtemp(prefix="corpus-")
+    names = ["key", "row", "row_key", "text_key", "a.b", "component_id", "rank"]
+    documents.select("*", *[F.concat(F.lit(n), "doc_id").alias(n) for n in names], F.lit(9).alias("shard")).write.parquet(os.path.join(folder, "documents.parquet"))
+    spark.createDataFrame([(1, "no such passage")], "item_id long, text string").write.parquet(os.path.join(folder, "benchmark.parquet"))
+    final = corpus_pipeline.run(spark, folder)
+    assert final.columns == [*documents.columns, *names, "shard", "slot"]
+    rows = final.collect()
+    assert rows and all(r[n] == f"{n}{r['doc_id']}" for r in rows for n in names)
+    assert {r["shard"] for r in rows} <= set(range(8)) and len({(r["shard"], r["slot"]) for r in rows}) == len(rows)

@@ -173,3 +173,13 @@ def test_shards_are_contiguous_and_balanced(documents, corpus, nothing):
         assert slots == list(range(len(slots)))
     assert sharding.balanced_shards(nothing).count() == 0
     assert {r["shard"] for r in sharding.balanced_shards(documents.limit(1), shards=3).collect()} <= {0, 1, 2}
+
+
+def test_passages_of_a_few_words_in_very_long_texts(spark):
+    """Places of a repeated word grow with the text, and so must the work, not with the square."""
+    texts = [(1, "a " * 300_000), (2, "a b " * 150_000), (3, "b a c " * 9), (4, "a " * 9)]
+    items = [(1, "a " * 10), (2, "b a " * 5), (3, "a b c " * 3), (4, "c a")]
+    found = decontaminate.find_passages(spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"), length=10)
+    rows = {r["doc_id"]: (r["n_words"], r["n_hit"], r["items"], r["near_items"]) for r in found.collect()}
+    # Near matches have all the different words of a phrase; passages of "b a" begin at the second word and end before the last.
+    assert rows == {1: (300_000, 300_000, ["1"], []), 2: (300_000, 299_998, ["2"], ["1"]), 3: (27, 0, [], ["1", "2", "3", "4"]), 4: (9, 0, [], ["1"])}

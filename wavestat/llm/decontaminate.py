@@ -8,6 +8,8 @@ word, exactly and, with some slack, in any order.
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
@@ -87,39 +89,61 @@ def phrases(items: DataFrame, length: int, id: str = "item_id", text: str = "tex
     return items.select(F.col(id).cast("string").alias("id"), F.col(text).alias("text")).mapInArrow(cut, "item string, phrase long, terms array<long>")
 
 
+def intersect(batches, slack: int):
+    """Keep the places ``at`` for which a further term stands where the phrase needs it; without a further term keep all."""
+    for batch in batches:
+        sizes, offsets, following = (batch.column(k).to_numpy(zero_copy_only=False) for k in (2, 3, 5))
+        kept, rows = [np.zeros(0, np.int32)], []
+        for k in range(batch.num_rows):
+            at = batch.column(4)[k].values.to_numpy()
+            if batch.column(6)[k].is_valid:
+                there = batch.column(6)[k].values.to_numpy()
+                reach = sizes[k] + 2 * slack - 1 if slack else 0
+                due = at if slack else at + int(following[k] - offsets[k])
+                first = np.searchsorted(there, due - reach)
+                at = at[(first < len(there)) & (there[np.minimum(first, len(there) - 1)] <= due + reach)]
+            if len(at):
+                rows.append(k)
+                kept.append(at)
+        ends = np.cumsum([len(x) for x in kept]).astype(np.int32)
+        whole = batch.select(range(4)).take(pa.array(rows, pa.int64()))
+        yield pa.RecordBatch.from_arrays([*whole.columns, pa.ListArray.from_arrays(ends, np.concatenate(kept))], batch.schema.names[:5])
+
+
 def candidates(index: DataFrame, wanted: DataFrame, slack: int) -> DataFrame:
     """Places where the rarest terms of a phrase stand within one span of its length and ``slack`` words on either side.
 
     Takes distinct phrases with their terms; returns ``key``, ``phrase``, ``terms``, ``at``, the rarest
-    term's place in the text, and ``start``, where the phrase would begin, which can lie before the text.
+    term's place in the text, and ``offset``, its place in the phrase, which may so begin before the text.
     """
     postings = index.where("term is not null").select("block", "term", "positions")
     places = wanted.select("phrase", F.size("terms").alias("size"), F.posexplode("terms").alias("offset", "term"))
     # Small tables are written first, so that their known size lets the postings stay where they are.
     frequency = postings.join(materialise(places.select("term").distinct(), "postings"), "term").groupBy("term").agg(F.sum(F.size("positions")).alias("frequency"))
     phrase = Window.partitionBy("phrase")
-    ranked = places.join(frequency, "term", "left").withColumn("rank", F.row_number().over(phrase.orderBy("frequency", "offset")))
+    # A term that a phrase repeats counts once: its second place tells nothing that the first does not.
+    single = places.groupBy("phrase", "size", "term").agg(F.min("offset").alias("offset"))
+    ranked = single.join(frequency, "term", "left").withColumn("rank", F.row_number().over(phrase.orderBy("frequency", "offset")))
     # A phrase with a term that no text has cannot occur.
     known = ranked.withColumn("rarest", F.min(F.coalesce("frequency", F.lit(0))).over(phrase)).where((F.col("rarest") > 0) & (F.col("rank") <= RARE_TERMS))
     probes = materialise(known.select("phrase", "size", "offset", "term", "rank"), "postings")
     lists = materialise(postings.join(materialise(probes.select("term").distinct(), "postings"), "term"), "postings")
 
     # The rarest term proposes places; the next ones must stand in place or, with slack, anywhere in a span around it.
-    met = lists.join(probes.where("rank = 1"), "term").select("block", "phrase", "size", "offset", F.explode("positions").alias("at"))
+    met = lists.join(probes.where("rank = 1"), "term").select("block", "phrase", "size", "offset", F.col("positions").alias("at"))
     for rank in range(2, RARE_TERMS + 1):
         own = probes.where(F.col("rank") == rank).select("phrase", F.col("offset").alias("next"), "term")
-        due = met.join(own, "phrase", "left")
-        near = lambda p: F.abs(p - F.col("at")) < F.col("size") + 2 * slack
-        agrees = F.exists("positions", near if slack else lambda p: p - F.col("at") == F.col("next") - F.col("offset"))
-        met = due.join(lists, ["block", "term"], "left").where(F.col("term").isNull() | agrees).select("block", "phrase", "size", "offset", "at")
+        due = met.join(own, "phrase", "left").join(lists, ["block", "term"], "left").where("term is null or positions is not null")
+        columns = ["block", "phrase", "size", "offset", "at", "next", "positions"]
+        met = due.select(columns).mapInArrow(partial(intersect, slack=slack), ", ".join(f"{n} {t}" for n, t in met.dtypes))
+    met = met.withColumn("at", F.explode("at"))
 
     # The text of a place is the last one of its block that begins at or before it.
     texts = index.where("term is null and n_words > 0").select("block", F.col("first").alias("at"), F.lit(None).cast("long").alias("phrase"), F.lit(None).cast("int").alias("offset"), "key", "first")
     both = texts.unionByName(met.select("block", F.col("at").cast("long"), "phrase", "offset"), allowMissingColumns=True)
     behind = Window.partitionBy("block").orderBy("at", F.col("phrase").isNotNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     owned = both.select("phrase", "at", "offset", F.last("key", True).over(behind).alias("key"), F.last("first", True).over(behind).alias("first")).where("phrase is not null")
-    at = F.col("at") - F.col("first")
-    return owned.select("key", "phrase", at.alias("at"), (at - F.col("offset")).alias("start")).join(wanted, "phrase")
+    return owned.select("key", "phrase", (F.col("at") - F.col("first")).cast("int").alias("at"), "offset").join(wanted, "phrase")
 
 
 def holds_all(own: np.ndarray, at: int, wanted: np.ndarray, span: int) -> bool:
@@ -145,7 +169,8 @@ def find_passages(documents: DataFrame, items: DataFrame, length: int = 10, slac
     index = build_index(documents, id, text)
     cut = materialise(phrases(items, length, item_id, item_text), "postings")
     found = candidates(index, cut.select("phrase", "terms").dropDuplicates(["phrase"]), slack)
-    places = materialise(found.groupBy("key").agg(F.collect_list(F.struct("phrase", "at", "start", "terms")).alias("places")), "postings")
+    by_phrase = found.groupBy("key", "phrase").agg(F.first("terms").alias("terms"), F.first("offset").alias("offset"), F.collect_list("at").alias("at"))
+    places = materialise(by_phrase.groupBy("key").agg(F.collect_list(F.struct("phrase", "terms", "offset", "at")).alias("places")), "postings")
 
     def compare(batches):
         for batch in batches:
@@ -155,16 +180,19 @@ def find_passages(documents: DataFrame, items: DataFrame, length: int = 10, slac
                 for k, (a, b) in enumerate(zip(begins[:-1], begins[1:])):
                     own, hit, same, close = spelt[a:b], np.zeros(b - a, bool), set(), set()
                     for place in batch.column(2)[first + k].as_py():
-                        wanted = np.array(place["terms"])
-                        at, size = place["start"], len(wanted)
-                        if at >= 0 and np.array_equal(own[at:at + size], wanted):
-                            hit[at:at + size] = True
+                        wanted, at = np.array(place["terms"]), np.array(place["at"])
+                        size, starts = len(wanted), at - place["offset"]
+                        starts = starts[(starts >= 0) & (starts + size <= len(own))]
+                        for j, term in enumerate(wanted):
+                            starts = starts[own[starts + j] == term]
+                        if len(starts):
+                            hit |= covered(starts, size, len(own))
                             same.add(place["phrase"])
-                        elif slack and place["phrase"] not in close and holds_all(own, place["at"], wanted, size + 2 * slack):
+                        elif slack and any(holds_all(own, i, wanted, size + 2 * slack) for i in at):
                             close.add(place["phrase"])
                     hits.append(int(hit.sum()))
                     exact.append(list(same))
-                    near.append(list(close - same))
+                    near.append(list(close))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, last - first), pa.array(hits, pa.int64()), pa.array(exact, pa.list_(pa.int64())), pa.array(near, pa.list_(pa.int64()))], ["key", "n_hit", "exact", "near"])
 
     rows = documents.select(text_key(id, text).alias("key"), F.col(text).alias("text")).join(places, "key")

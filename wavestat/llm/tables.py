@@ -26,3 +26,26 @@ def numbered(df: DataFrame, purpose: str) -> DataFrame:
     Results joined on it reach each row once, also where ids are null or rows repeat.
     """
     return materialise(df.withColumn("row_key", F.monotonically_increasing_id()), purpose)
+
+
+def keyed(df: DataFrame, purpose: str) -> DataFrame:
+    """Every row as ``key``, a binary value that no other row has, and ``row``, the row's own columns in one.
+
+    A row of Parquet files is named by its file and its place there, so the key is the same
+    however often the files are read; any other DataFrame is written first. Results joined on
+    ``key`` reach each row once, also where ids are null or rows repeat, and ``row.*`` gives the
+    columns back, whatever their names.
+    """
+    if df._jdf.queryExecution().analyzed().getClass().getSimpleName() != "LogicalRelation":
+        df = materialise(df, purpose)
+    place = df.metadataColumn("_metadata")
+    key = F.unhex(F.md5(F.concat_ws(":", place["file_path"], place["row_index"])))
+    return df.select(key.alias("key"), F.struct("*").alias("row"))
+
+
+def without(rows: DataFrame, dropped: DataFrame, purpose: str) -> DataFrame:
+    """The columns of ``row`` of all rows whose ``key`` is not in ``dropped``.
+
+    The list is written first: where its known size is small, the rows stay where they are.
+    """
+    return rows.join(materialise(dropped.select("key"), purpose), "key", "left_anti").select("row.*")
