@@ -32,7 +32,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     # In this order the smallest member of a group is the one to keep.
     rank = F.struct(F.col("row.doc_id").isNull().alias("unnamed"), F.col("row.doc_id").alias("doc_id"), "key")
     groups = simhash.near_duplicates(rows.select(rank.alias("rank"), "row.text"), shingle_words=4, radius=4, id="rank")
-    return without(rows, groups.where("rank != component_id").select("rank.key"), "near_duplicates")
+    return without(rows, groups.where("rank != component_id").select("rank.key"), "near_duplicates", many=True)
 
 
 def by_text(docs: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     rows = by_text(docs)
     mixed = mixture.mix_sources(rows.select("key", "row.text", "row.lang", "row.source"), jobs.source_tree(), jobs.LANGUAGE_WEIGHTS,
                                 budget_share=0.9, max_epochs=1, id="key")
-    return without(rows, mixed.groupBy("key").agg(F.max("epochs").alias("epochs")).where("epochs = 0"), "mixture")
+    return without(rows, mixed.groupBy("key").agg(F.max("epochs").alias("epochs")).where("epochs = 0"), "mixture", many=True)
 
 
 def shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

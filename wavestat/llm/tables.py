@@ -43,9 +43,12 @@ def keyed(df: DataFrame, purpose: str) -> DataFrame:
     return df.select(key.alias("key"), F.struct("*").alias("row"))
 
 
-def without(rows: DataFrame, dropped: DataFrame, purpose: str) -> DataFrame:
+def without(rows: DataFrame, dropped: DataFrame, purpose: str, many: bool = False) -> DataFrame:
     """The columns of ``row`` of all rows whose ``key`` is not in ``dropped``.
 
-    The list is written first: where its known size is small, the rows stay where they are.
+    The list is written first: where its known size is small, the rows stay where they are. A
+    list that holds a fair share of all rows (``many``) never counts on that, so that the
+    plan is the same for every size of the table.
     """
-    return rows.join(materialise(dropped.select("key"), purpose), "key", "left_anti").select("row.*")
+    keys = materialise(dropped.select("key"), purpose)
+    return rows.join(keys.hint("merge") if many else keys, "key", "left_anti").select("row.*")
