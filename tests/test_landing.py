@@ -3,9 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import tempfile
 
-from wavestat.plans import checks
+import pytest
+from pyspark.sql import functions as F
+
+from wavestat.plans import checks, pipeline
 from wavestat.sources import landing
+from wavestat.sources.tables import Tables
 
 CSV_SCHEMA = "file_id bigint, path string, content binary, modified_at timestamp"
 
@@ -41,3 +47,39 @@ def test_ingest_keeps_every_row_of_the_accepted_exports(spark, small_dir):
     assert rows.count() > 0
     assert rows.filter("wave IS NULL").count() == 0
     assert {"_source_system", "_loaded_at", "_source_file", "_batch_id"} <= set(rows.columns)
+
+
+def test_records_with_quotes_breaks_and_gaps(spark):
+    # Made-up exports: quoted line breaks and commas, doubled quotes, blank lines, short and long records, an empty file.
+    text = '\ufeffRespId,Note,"Pay, USD"\r\n1,"two\r\nlines, ""quoted""",\r\n\r\n2,""\r\n3,né 漢,5,extra\r\n'
+    files = landed(spark, [(7, "a.csv", text), (8, "b.csv", ""), (9, "c.csv", "RespId\nlast")])
+    rows = {(r["file_id"], r["record"]): r["fields"] for r in landing.scan_csv_files(files).collect()}
+    assert rows == {(7, 1): {"RespId": "1", "Note": 'two\r\nlines, "quoted"', "Pay, USD": None}, (7, 2): {"RespId": "2", "Note": ""},
+                    (7, 3): {"RespId": "3", "Note": "né 漢", "Pay, USD": "5"}, (9, 1): {"RespId": "last"}}
+
+
+def test_ingest_equals_the_plain_reader(spark, small_dir):
+    """Every accepted file, written out and read by Spark's own CSV reader, gives the same rows."""
+    files = Tables(spark, small_dir).landing_files
+    rows = checks.survey_csv_ingest(spark, small_dir)
+    paths = {r["_source_file"] for r in rows.select("_source_file").distinct().collect()}
+    assert paths
+    for path, content in files.where(F.col("path").isin(*paths)).select("path", "content").collect():
+        copy = os.path.join(tempfile.mkdtemp(prefix="export-"), "a.csv")
+        with open(copy, "wb") as f:
+            f.write(bytes(content))
+        plain = spark.read.csv(copy, header=True, multiLine=True, escape='"')
+        own = rows.where(F.col("_source_file") == path)
+        names = [f"`{c}`" for c in plain.columns]
+        assert sorted(map(str, own.select(*names).collect())) == sorted(map(str, plain.select(*names).collect()))
+        assert own.select(*[F.count(F.col(f"`{c}`")).alias(f"n{k}") for k, c in enumerate(own.columns) if c not in plain.columns and c != "wave" and c[0] != "_"]
+                          or [F.lit(0)]).first()[0] == 0
+
+
+def test_a_strict_load_stops_on_bad_files_and_lists_them_all(spark, small_dir):
+    wh = pipeline.Warehouse(spark, tempfile.mkdtemp(prefix="landing-"))
+    audit = checks.landing_file_audit(spark, small_dir).where("status != 'ok'").orderBy("path").collect()
+    with pytest.raises(landing.LandingProblems) as stopped:
+        pipeline.stage_raw(wh, Tables(spark, small_dir), strict_landing=True)
+    assert stopped.value.found == [(r["path"], r["status"]) for r in audit] and audit
+    assert not wh.rows and not wh.has("cube_raw_load")

@@ -68,13 +68,17 @@ def table_overwrite(df: DataFrame, path: str, comments: dict[str, str] | None =
     """Idempotent full replace of the table at ``path``; returns the table read back."""
     if comments:
         df = with_comments(df, comments)
-    taken = _versions(df.sparkSession, path)
-    number = int(taken[-1].removeprefix(VERSION)) + 1 if taken else 1
-    folder = f"{path}/{VERSION}{number:010d}"
+    folder = _next_version(df.sparkSession, path)
     df.write.parquet(folder)
     return df.sparkSession.read.parquet(folder)
 
 
+def _next_version(spark: SparkSession, path: str) -> str:
+    taken = _versions(spark, path)
+    number = int(taken[-1].removeprefix(VERSION)) + 1 if taken else 1
+    return f"{path}/{VERSION}{number:010d}"
+
+
 def staged(df: DataFrame, purpose: str) -> DataFrame:
     """Write rows to the shared work folder and read them back, for checks that must precede a write to a table."""
     folder = new_run_folder(df.sparkSession, purpose)
@@ -131,11 +135,20 @@ def upsert(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def export_csv(df: DataFrame, folder: str) -> DataFrame:
-    """Write a headed CSV folder (replacing an earlier export) and read it back with the same schema."""
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(folder)
-    return (
-        df.sparkSession.read.option("header", True).option("escape", '"').schema(df.schema).csv(folder)
-    )
+    """Write headed CSV files as the new version of an export and read them back with the same schema."""
+    version = _next_version(df.sparkSession, folder)
+    df.write.option("header", True).option("escape", '"').csv(version)
+    return df.sparkSession.read.option("header", True).option("escape", '"').schema(df.schema).csv(version)
+
+
+def export_json(df: DataFrame, folder: str) -> DataFrame:
+    """Write one JSON record a line as the new version of an export and read them back with the same schema.
+
+    NULLs are written out, so every record has all fields, and lists keep their order.
+    """
+    version = _next_version(df.sparkSession, folder)
+    df.write.option("ignoreNullFields", False).json(version)
+    return df.sparkSession.read.schema(df.schema).json(version)
 
 
 def snapshot_diff(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ _MODULES = {
     cubes: [
         "cube_raw_load", "symbol_decode", "telework_estimates_clean", "occupation_series_clean",
         "moving_average_full", "year_over_year", "latest_period_snapshot", "series_total", "cv_interval",
-        "rate_transfer", "scenario_sizing", "concentration_share",
+        "rate_transfer", "scenario_sizing", "concentration_share", "territory_report",
     ],
     checks: [
         "question_presence_grid", "multiselect_detection", "survey_csv_headers", "survey_csv_ingest", "wave_union", "column_question_match", "check_column_presence",
@@ -35,7 +35,7 @@ _MODULES = {
     ],
     profiles: [
         "raw_column_profile", "value_domain", "option_domain", "raw_validity_profile", "iqr_outliers_exact",
-        "iqr_outliers_approx", "attribute_quality_profile", "data_dictionary",
+        "iqr_outliers_approx", "attribute_quality_profile", "data_dictionary", "profile_export",
     ],
     model: ["binomial_cells", "logistic_odds_ratios", "quasi_binomial_dispersion", "wald_contrasts"],
     storage: ["guarded_write", "result_export", "snapshot_diff", "table_fingerprint", "ingest_shape_check", "wave_intake", "column_backfill"],

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -190,15 +192,19 @@ def check_availability(spark, tables_dir):
 # --- history, state and gate ---------------------------------------------------------
 
 def history_upsert(spark, tables_dir):
-    return q.history_upsert(Tables(spark, tables_dir).check_events)
+    """The check history; run ids that are unresolved templates are left out and logged with their number of events."""
+    events = Tables(spark, tables_dir).check_events
+    for row in q.rejected_template_runs(events).orderBy("run_id").toLocalIterator():
+        logging.getLogger(__name__).warning("run id %s is an unresolved template: %d events rejected", row["run_id"], row["events"])
+    return q.history_upsert(events)
 
 
 def run_history_summary(spark, tables_dir):
-    return q.run_history_summary(history_upsert(spark, tables_dir))
+    return q.run_history_summary(q.history_upsert(Tables(spark, tables_dir).check_events))
 
 
 def quality_gate(spark, tables_dir):
-    return q.quality_gate(history_upsert(spark, tables_dir))
+    return q.quality_gate(q.history_upsert(Tables(spark, tables_dir).check_events))
 
 
 def scoped_sync_merge(spark, tables_dir):
@@ -219,18 +225,16 @@ EXPORT_FIELDS = {
 
 def survey_csv_ingest(spark, tables_dir, loaded_at_epoch: float = 0.0, batch_id: str = "csv-ingest"):
     """Scan the accepted landed CSV exports as all-text rows, tagged with wave and landing audit columns."""
-    from wavestat.operators.store import stamp_audit
-    from wavestat.session import new_run_folder
+    from wavestat.operators.store import staged, stamp_audit
 
     t = Tables(spark, tables_dir)
-    headers = landing.accepted_csv_headers(t.landing_files)
-    accepted = t.landing_files.join(headers.select("file_id", "wave").distinct(), "file_id", "inner")
-    folder = landing.materialize_landed_files(accepted.select("file_id", "content"), new_run_folder(spark, "landing_csv"))
-    rows = landing.scan_csv_exports(spark, folder, headers)
-    waves = accepted.select(F.col("file_id").cast("string").alias("_fid"), "wave", F.col("path").alias("landed_path"))
-    fid = F.regexp_extract("source_file", r"file_id=([0-9]+)", 1)
-    tagged = rows.withColumn("_fid", fid).join(F.broadcast(waves), "_fid", "inner").drop("_fid")
-    return stamp_audit(tagged, "survey_export", loaded_at_epoch, batch_id, F.col("landed_path")).drop("landed_path", "source_file")
+    headers = staged(landing.accepted_csv_headers(t.landing_files), "csv_headers")
+    # The columns of the result: every header name once, in the order of the headers.
+    names = [r[0] for r in headers.groupBy("column_name").agg(F.min("position").alias("at")).orderBy("at", "column_name").collect()]
+    accepted = headers.select("file_id", "path", "wave").distinct()
+    rows = landing.scan_csv_files(t.landing_files.join(accepted, "file_id", "left_semi")).join(accepted, "file_id")
+    named = rows.select(*[F.col("fields")[n].alias(n) for n in names], "wave", F.col("path").alias("landed_path"))
+    return stamp_audit(named, "survey_export", loaded_at_epoch, batch_id, F.col("landed_path")).drop("landed_path")
 
 
 def wave_union(spark, tables_dir):

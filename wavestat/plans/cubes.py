@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from wavestat.operators import cube as cb
 from wavestat.operators import series as sr
+from wavestat.operators.store import export_csv
 from wavestat.plans.survey import respondents
+from wavestat.session import new_run_folder
 from wavestat.sources.cube_json import cube_records, require_valid_shape
 from wavestat.sources.tables import Tables
 
@@ -64,6 +66,12 @@ def latest_period_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sr.latest_period_snapshot(year_over_year(spark, tables_dir))
 
 
+def territory_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report's lines, exported as headed CSV in their order and read back."""
+    report = sr.territory_report(telework_estimates_clean(spark, tables_dir), year_over_year(spark, tables_dir))
+    return export_csv(report.orderBy("position"), new_run_folder(spark, "exports/territory_report"))
+
+
 def series_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     series = occupation_series_clean(spark, tables_dir)
     states = series.agg(F.count_distinct("territory_code")).first()[0]

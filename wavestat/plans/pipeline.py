@@ -96,7 +96,14 @@ def default_root(spark: SparkSession) -> str:
 
 # --- stages ---------------------------------------------------------------------
 
-def stage_raw(wh: Warehouse, t: Tables, run_id: str = "local-run", loaded_at_epoch: float = 0.0) -> None:
+def stage_raw(wh: Warehouse, t: Tables, run_id: str = "local-run", loaded_at_epoch: float = 0.0, strict_landing: bool = False) -> None:
+    """Load the raw tables; missing, unresolved or wrong files stop a strict load before any table changes, and are logged otherwise."""
+    try:
+        landing.require_clean_landing(landing.landing_file_audit(t.landing_files, t.landing_manifest))
+    except landing.LandingProblems as problems:
+        if strict_landing:
+            raise
+        logging.getLogger(__name__).error("%s", problems)
     records = cube_records(t.cube_files)
     require_valid_shape(records)
     wh.save("cube_raw_load", store.stamp_audit(records, "statistics_api", loaded_at_epoch, run_id, F.col("path")))
@@ -125,9 +132,11 @@ def stage_clean(wh: Warehouse, t: Tables, crosswalk: DataFrame) -> None:
         checks(cells)
         name = "telework_estimates_clean" if cube_name == cb.TELEWORK else "occupation_series_clean"
         rules, key = cube_rules()[name]
-        store.guarded_write(build(cells), wh.path(name), rules, key)
+        built = store.staged(build(cells), name)
+        if cube_name == cb.TELEWORK:
+            cb.require_control_totals(built, t.control_totals)
+        store.guarded_write(built, wh.path(name), rules, key)
         wh.rows[name] = wh.read(name).count()
-    cb.require_control_totals(wh.read("telework_estimates_clean"), t.control_totals)
 
 
 def declared_checks(t: Tables) -> dict[str, Row]:
@@ -328,13 +337,13 @@ STAGES = ("raw", "clean", "quality", "star", "views", "model", "dictionary")
 
 def run_pipeline(spark: SparkSession, tables_dir: str, run_id: str, crosswalk_path: str | None = None,
                  wh: Warehouse | None = None, executed_at_epoch: float = 0.0, enforce_gate: bool = True,
-                 stages=STAGES) -> Warehouse:
+                 stages=STAGES, strict_landing: bool = False) -> Warehouse:
     """Run the stages in dependency order; a failed stage or gate stop raises and blocks the ones after it."""
     t = Tables(spark, tables_dir)
     crosswalk = t.mode_crosswalk if crosswalk_path is None else spark.read.parquet(crosswalk_path)
     wh = wh or Warehouse(spark, default_root(spark))
     steps: dict[str, Callable[[], object]] = {
-        "raw": lambda: stage_raw(wh, t, run_id, executed_at_epoch),
+        "raw": lambda: stage_raw(wh, t, run_id, executed_at_epoch, strict_landing),
         "clean": lambda: stage_clean(wh, t, crosswalk),
         "quality": lambda: stage_quality(wh, t, run_id, executed_at_epoch),
         "star": lambda: stage_star(wh, t, run_id, executed_at_epoch),
@@ -359,11 +368,12 @@ def full_refresh(spark: SparkSession, tables_dir: str, run_id: str = "local-run"
 
     A stop by the gate or the checks of the facts halts the later stages. It is logged as an
     error and the tables written up to it are listed; with ``raise_on_stop``, as a
-    scheduled task needs it, the job fails with ``GateStopped`` instead.
+    scheduled task needs it, the job fails with ``GateStopped`` instead, and with
+    ``LandingProblems`` before it loads anything if landed files are not as expected.
     """
     wh = Warehouse(spark, root or default_root(spark))
     try:
-        run_pipeline(spark, tables_dir, run_id, crosswalk_path, wh)
+        run_pipeline(spark, tables_dir, run_id, crosswalk_path, wh, strict_landing=raise_on_stop)
     except q.GateStopped as stop:
         if raise_on_stop:
             raise
