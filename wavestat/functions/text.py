@@ -78,3 +78,8 @@ def markup_strip(c) -> Column:
     """Tags become spaces, runs of white space collapse to one, ends trimmed; NULL becomes ''."""
     no_tags = F.regexp_replace(F.coalesce(col_of(c), F.lit("")), r"<[^>]*>", " ")
     return F.trim(F.regexp_replace(no_tags, r"\s+", " "))
+
+
+def sql_literal(text: str) -> str:
+    """A text as a string literal of Spark SQL, for statements that take no parameters."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -17,6 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from wavestat.functions.text import sql_literal
 from wavestat.operators import cube as cb
 from wavestat.operators import estimate as est
 from wavestat.operators import harmonize as hz
@@ -27,23 +28,13 @@ from wavestat.operators import questionnaire as qn
 from wavestat.operators import series as sr
 from wavestat.operators import star as st
 from wavestat.operators import store
+from wavestat.operators.documentation import documented, register_table
 from wavestat.plans import checks
-from wavestat.session import work_root
+from wavestat.session import new_run_folder
 from wavestat.sources import landing
 from wavestat.sources.crosswalk import load_crosswalk, load_size_labels, survey_waves
 from wavestat.sources.cube_json import cube_records, require_valid_shape
-from wavestat.sources.tables import INPUT_TABLES, Tables
-
-# Column comments written with the clean respondent table.
-RESPONDENT_COMMENTS = {
-    "wave": "Survey edition (year).",
-    "response_id": "Response id; unique within a wave only.",
-    "working": "Employed or self-employed: the population of the estimates.",
-    "work_mode": "Canonical work mode from the crosswalk.",
-    "comparable": "Category comparable across waves.",
-    "experience_band": "Upper-inclusive band of coding years.",
-    "pay_outlier": "Pay outside 1,000 to 1,000,000 US dollars; marked, never dropped.",
-}
+from wavestat.sources.tables import INPUT_TABLES, Tables, table_path
 
 
 def cube_rules() -> dict:
@@ -91,7 +82,8 @@ class Warehouse:
 
 
 def default_root(spark: SparkSession) -> str:
-    return os.path.join(work_root(spark), "wavestat", "warehouse")
+    """A folder of its own for every run whose caller names none, so that runs do not meet."""
+    return new_run_folder(spark, "warehouse")
 
 
 # --- stages ---------------------------------------------------------------------
@@ -412,21 +404,26 @@ def check_ledger_job(spark: SparkSession, tables_dir: str, run_id: str = "ledger
     return wh.read("check_ledger")
 
 
-def catalog_refresh(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Write the clean respondent table with its column comments, and publish the data dictionary.
+# Tables of the catalogue beside the landed ones.
+DOCUMENTED = ("respondent_clean", "telework_estimates_clean", "occupation_series_clean", "dim_period", "dim_geography", "dim_category",
+              "dim_size_band", "dim_profile", "dim_modality", "dim_activity", "fact_response", "fact_estimate", "fact_series")
+
+
+def catalog_refresh(spark: SparkSession, tables_dir: str, root: str | None = None, database: str = "wavestat") -> DataFrame:
+    """Put the landed, clean and star tables into the session catalogue with their comments and tags.
 
-    Returns the dictionary of every landed table with the comment stored for
-    each clean column where one exists.
+    Returns the data dictionary of all of them, with the comments and tags read back from the catalogue.
     """
     wh = Warehouse(spark, root or default_root(spark))
+    run_pipeline(spark, tables_dir, "catalog", wh=wh, stages=("raw", "clean", "star"), enforce_gate=False)
     t = Tables(spark, tables_dir)
-    rules = load_crosswalk(t.mode_crosswalk, survey_waves(t.survey_responses))
-    rc = hz.respondent_clean(t.survey_responses, rules, load_size_labels(t.org_size_labels))
-    written = wh.save("respondent_clean_documented", rc, RESPONDENT_COMMENTS)
-    comments = [(f.name, f.metadata.get("comment")) for f in written.schema.fields]
-    stage_dictionary(wh, t)
-    documented = spark.createDataFrame(comments, "column_name string, comment string").withColumn(
-        "table_name", F.lit("respondent_clean"))
-    dictionary = wh.read("data_dictionary")
-    clean_dict = pf.column_dictionary("respondent_clean", written).join(documented, ["table_name", "column_name"], "left")
-    return dictionary.withColumn("comment", F.lit(None).cast("string")).unionByName(clean_dict)
+    # One entry for each table and column.
+    entries = {r["object_name"]: r for r in t.catalog_entries.collect()}
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {sql_literal(wh.path('catalogue'))}")
+    folders = {name: table_path(tables_dir, name) for name in INPUT_TABLES} | {name: store.current_version(spark, wh.path(name)) for name in DOCUMENTED}
+    for name, folder in folders.items():
+        register_table(spark, database, name, folder, entries)
+    told = documented(spark, database)
+    tables = told.where("column_name is null").select("table_name", F.col("comment").alias("table_comment"), F.col("tags").alias("table_tags"))
+    dictionary = pf.data_dictionary({name: spark.read.parquet(folder) for name, folder in folders.items()})
+    return dictionary.join(told, ["table_name", "column_name"], "left").join(tables, "table_name", "left")

@@ -1,15 +1,12 @@
 """Upserting check results into the history as they are emitted.
 
-Each micro-batch of check events is added to an event log, in buckets of the
-(run, check) key, and the history rows of the keys it touched are computed anew
-from their buckets with the same rule as the batch job: the last event of the key
-wins and ``attempts`` counts the distinct events merged. Only these rows are
-written, as one more version; the newest version of a key is its row.
-
-A batch reads the log up to itself and no history, and it writes only folders
-of its own. So a batch that is replayed after a stop, however far it had come,
-gives what it gave or would have given. Events with an unresolved template run id
-are rejected into their own folder.
+Each micro-batch of check events is reduced to one row for each (run, check) that
+it touches: the batch's last event of the key and the ids of all its events. A
+batch reads nothing but itself, so a late one costs no more than an early one, and
+it writes only folders of its own, so one that is replayed after a stop gives what
+it gave or would have given. The history joins these rows: the last event of the
+key wins and ``attempts`` counts its distinct events. Events with an unresolved
+template run id are rejected into their own folder.
 """
 
 from __future__ import annotations
@@ -18,17 +15,16 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from wavestat.operators.quality import HISTORY_COLUMNS, history_upsert, is_template_run, resolved_events
+from wavestat.operators.quality import HISTORY_COLUMNS, is_template_run, resolved_events
 from wavestat.session import path_exists
 
 KEY = ["run_id", "check_id"]
-BUCKETS = 64
+CHOSEN = [c for c in HISTORY_COLUMNS if c not in (*KEY, "attempts")]
 
 
 def _paths(folder: str) -> dict[str, str]:
-    return {k: os.path.join(folder, k) for k in ("progress", "events", "rejected", "history")}
+    return {k: os.path.join(folder, k) for k in ("progress", "rejected", "history")}
 
 
 def apply_events(batch: DataFrame, batch_id: int, folder: str) -> None:
@@ -36,16 +32,10 @@ def apply_events(batch: DataFrame, batch_id: int, folder: str) -> None:
     paths = _paths(folder)
     batch.filter(is_template_run(F.col("run_id"))).write.mode("overwrite").parquet(
         os.path.join(paths["rejected"], f"batch={batch_id}"))
-    good = resolved_events(batch).withColumn("bucket", F.pmod(F.xxhash64(*KEY), F.lit(BUCKETS)).cast("int"))
-    good.write.mode("overwrite").partitionBy("bucket").parquet(os.path.join(paths["events"], f"batch={batch_id}"))
-
-    schema = T.StructType([*good.schema.fields, T.StructField("batch", T.LongType())])
-    log = batch.sparkSession.read.schema(schema).parquet(paths["events"]).filter(F.col("batch") <= batch_id)
-    own = log.filter(F.col("batch") == batch_id)
-    buckets = [r["bucket"] for r in own.select("bucket").distinct().collect()]
-    touched = log.filter(F.col("bucket").isin(buckets)).join(own.select(*KEY).distinct(), KEY, "left_semi")
-    fresh = history_upsert(touched.dropDuplicates(["event_id"]))
-    fresh.write.mode("overwrite").parquet(os.path.join(paths["history"], f"v={batch_id:012d}"))
+    at = F.struct("executed_at", "event_id")
+    merged = resolved_events(batch).groupBy(*KEY).agg(
+        F.max_by(F.struct(*CHOSEN), at).alias("chosen"), F.max(at).alias("at"), F.collect_set("event_id").alias("events"))
+    merged.write.mode("overwrite").parquet(os.path.join(paths["history"], f"v={batch_id:012d}"))
 
 
 def start_history_stream(spark: SparkSession, source_dir: str, schema, folder: str, files_per_batch: int = 1,
@@ -59,10 +49,12 @@ def start_history_stream(spark: SparkSession, source_dir: str, schema, folder: s
 
 
 def latest_history(spark: SparkSession, folder: str) -> DataFrame | None:
-    """The newest row of every (run, check), or None before the first micro-batch."""
+    """One row for every (run, check) of all micro-batches so far, or None before the first."""
     root = _paths(folder)["history"]
     if not path_exists(spark, root):
         return None
-    row = F.struct(*[c for c in HISTORY_COLUMNS if c not in KEY])
-    newest = spark.read.parquet(root).groupBy(*KEY).agg(F.max_by(row, "v").alias("row"))
-    return newest.select(*KEY, "row.*").select(*HISTORY_COLUMNS)
+    parts = spark.read.parquet(root)
+    newest = parts.groupBy(*KEY).agg(F.max_by("chosen", "at").alias("chosen"))
+    # Events that landed in several batches count once.
+    attempts = parts.select(*KEY, F.explode("events").alias("event_id")).distinct().groupBy(*KEY).agg(F.count("*").cast("int").alias("attempts"))
+    return newest.join(attempts, KEY).select(*KEY, "chosen.*", "attempts").select(*HISTORY_COLUMNS)

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,12 +55,15 @@ def start_mode_counts(spark: SparkSession, source_dir: str, schema, rules: DataF
     joined = attach_mode_rules(labelled, rules)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # Both writes read the batch, and reading it anew would go through the de-duplication state again.
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
         mapped = batch.filter(F.col("rule_wave").isNotNull())
         counts = mapped.groupBy("wave", F.col("work_mode_canonical").alias("work_mode")).agg(
             F.count(F.lit(1)).alias("responses"), F.count_if("working").alias("working_responses"))
         counts.write.mode("overwrite").parquet(os.path.join(paths["counts"], f"batch={batch_id}"))
         unmapped = batch.filter(F.col("rule_wave").isNull()).select("wave", "response_id", "mode_label")
         unmapped.write.mode("overwrite").parquet(os.path.join(paths["quarantine"], f"batch={batch_id}"))
+        batch.unpersist()
 
     writer = joined.writeStream.foreachBatch(write_batch).option("checkpointLocation", paths["progress"])
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
