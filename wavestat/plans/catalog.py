@@ -31,7 +31,7 @@ _MODULES = {
     star: [
         "dim_period", "dim_geography", "dim_category", "dim_size_band", "dim_profile", "dim_modality",
         "dim_activity", "surrogate_key", "dimension_integrity", "fact_response", "fact_estimate", "fact_series",
-        "check_fact_integrity", "star_join", "technology_remote_gap",
+        "check_fact_integrity", "star_join", "star_publish", "technology_remote_gap",
     ],
     profiles: [
         "raw_column_profile", "value_domain", "option_domain", "raw_validity_profile", "iqr_outliers_exact",

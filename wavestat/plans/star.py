@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wavestat.operators import estimate as est
+from wavestat.operators import release
 from wavestat.operators import star as st
 from wavestat.plans import cubes, survey
 from wavestat.plans.checks import _rc_with_raw
+from wavestat.session import new_run_folder
 
 
 def _inputs(spark: SparkSession, tables_dir: str):
@@ -115,6 +118,26 @@ def star_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     return st.star_join(fact, dims)
 
 
+def star_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The seven dimensions and three facts."""
+    _, tw, occ = inputs = _inputs(spark, tables_dir)
+    dims = _dims(spark, tables_dir, *inputs)
+    return dims | {
+        "fact_response": st.fact_response(_rc_with_raw(spark, tables_dir, ("org_size",)), dims["dim_category"]),
+        "fact_estimate": st.fact_estimate(tw, dims["dim_geography"], dims["dim_modality"]),
+        "fact_series": st.fact_series(occ, dims["dim_period"], dims["dim_geography"], dims["dim_activity"]),
+    }
+
+
+def star_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checks of two releases of the star: the tables as they are, and a load whose workforce figures are all negative."""
+    path = new_run_folder(spark, "star_releases")
+    tables = star_tables(spark, tables_dir)
+    first = release.publish(tables, path, 1)
+    spoilt = tables["fact_series"].withColumn("persons_k", F.lit(-1.0))
+    return first.unionByName(release.publish(tables | {"fact_series": spoilt}, path, 2))
+
+
 def technology_remote_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which tools and languages go with remote work, per wave."""
     return est.technology_remote_gap(_rc_with_raw(spark, tables_dir, ("tools_used", "languages")))
