@@ -10,7 +10,7 @@ _MODULES = {
         "category_share_trend", "ambiguous_category_bounds", "stratum_scenario_rates", "standardized_rate",
         "nonresponse_bounds", "share_within_group", "focus_vs_rest", "pooled_wave_rate", "segment_rates",
         "min_base_ranking", "top_bottom_k", "score_summary", "standardized_mean", "effect_size", "quantile_summary",
-        "raked_remote_rate", "public_release",
+        "raked_remote_rate", "remote_pay_premium", "public_release",
     ],
     cubes: [
         "cube_raw_load", "symbol_decode", "telework_estimates_clean", "occupation_series_clean",

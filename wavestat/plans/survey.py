@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wavestat.operators import anonymize
 from wavestat.operators import estimate as est
 from wavestat.operators import harmonize as hz
-from wavestat.operators import raking
+from wavestat.operators import linear, raking
 from wavestat.session import new_run_folder
 from wavestat.sources.crosswalk import load_crosswalk, load_size_labels, survey_waves
 from wavestat.sources.tables import Tables
@@ -119,6 +119,11 @@ def raked_remote_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raking.raked_remote_rate(respondents(spark, tables_dir))
 
 
+def remote_pay_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much more remote and hybrid workers earn than on-site workers of the same country, role, experience and company size."""
+    return linear.remote_pay_premium(respondents(spark, tables_dir))
+
+
 def public_release(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The survey's answers as open data, written as a table of their own."""
     return anonymize.public_release(respondents(spark, tables_dir), new_run_folder(spark, "public_release"))
