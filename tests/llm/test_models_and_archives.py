@@ -77,6 +77,21 @@ def test_archives_hold_every_page(spark):
     assert warc.archive_round_trip(table.limit(0)).count() == 0
 
 
+def test_archives_hold_repeated_pages_and_pages_without_id(spark):
+    pages = [(1, "u", "<p>one</p>")] * 10 + [(2, "u", "<p>one</p>"), (None, "u", "<p>one</p>"), (None, "u", "x"), (None, None, "x"), (3, "u", "y"), (3, "u", "y"), (3, "u", "z")]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string").selectExpr("*", "1 as key", "2 as id", "3 as `a.b`")
+    found = sorted((r["page_id"] or 0, r["payload_bytes"], r["record_type"], r["refers_to"] or 0) for r in warc.archive_round_trip(table).collect())
+    one = len("<p>one</p>")
+    assert found == [(0, 1, "response", 0), (0, 1, "revisit", 0), (0, one, "revisit", 2), *[(1, one, "revisit", 2)] * 10, (2, one, "response", 0),
+                     (3, 1, "response", 0), (3, 1, "response", 0), (3, 1, "revisit", 3)]
+
+
+def test_archive_folders_on_object_stores():
+    # Spark's name for S3 differs from PyArrow's.
+    store, path = warc.open_store("s3a://bucket/a/b?region=eu-west-1")
+    assert store.type_name == "s3" and path == "bucket/a/b"
+
+
 def levels():
     return {"lang": F.col("lang"), "source": F.col("source")}
 
@@ -143,6 +158,8 @@ def test_toxicity_on_unseen_texts(spark, nothing):
     unseen = [i for i in range(600) if i % 3 == 1]
     assert np.mean([found[i][1] == (i % 5 == 0) for i in unseen]) > 0.98
     assert found[900] == found[901] and found[900][1] == 0
+    again = toxicity.train(documents.repartition(3).union(documents.limit(50)), given.union(given).repartition(4).where("doc_id % 3 != 1"), least_precision=0.8)
+    assert (again.weights == detector.weights).all() and (again.voters == detector.voters).all() and again.bias == detector.bias
     untaught = toxicity.train(documents, given.limit(0))
     assert {r["predicted"] for r in toxicity.score(documents, untaught).collect()} == {0}
     assert toxicity.score(nothing, detector).count() == 0

@@ -150,6 +150,23 @@ def test_near_duplicate_groups(documents, corpus, nothing):
     assert simhash.near_duplicates(nothing).count() == 0
 
 
+def test_equal_and_missing_ids_link_no_texts(spark):
+    texts = [(5, "one two three four five"), (5, "six seven eight nine ten"), (None, "six seven eight nine ten"), (3, "SIX seven  eight nine ten"),
+             (None, "a b c d e"), (None, "a b c d e"), (5, "one two three four five")]
+    rows = simhash.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    prints = {t: f"{naive_fingerprint(t):016x}" for _, t in texts}
+    lowest = {"o": 5, "s": 3, "S": 3, "a": None}
+    order = lambda row: tuple(map(str, row))
+    assert sorted(map(tuple, rows), key=order) == sorted(((i, prints[t], lowest[t[0]]) for i, t in texts), key=order)
+
+
+def test_blocks_do_not_grow_with_the_table():
+    for values in (0, 10**4, 10**7, 10**10, 10**12):
+        pieces = simhash.enough_pieces(values, radius=4, block_rows=2048)
+        assert all(values / 2**m.bit_count() < 2049 for m in simhash.shared_masks(pieces, 4))
+    assert simhash.enough_pieces(10**4, 4, 2048) == 5 and pieces == 8
+
+
 def test_bit_sliced_neighbours():
     import numpy as np
 

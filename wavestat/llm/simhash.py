@@ -144,27 +144,42 @@ def block_links(values: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray
     return np.concatenate([none, *left]), np.concatenate([none, *right])
 
 
+def shared_masks(pieces: int, radius: int) -> list[int]:
+    """Masks of all choices of ``pieces - radius`` out of ``pieces`` runs of bits: two values within the radius agree under one of them."""
+    edges = [BITS * k // pieces for k in range(pieces + 1)]
+    return [sum((1 << edges[p + 1]) - (1 << edges[p]) for p in chosen) for chosen in combinations(range(pieces), pieces - radius)]
+
+
+def enough_pieces(values: int, radius: int, block_rows: int) -> int:
+    """The fewest pieces whose blocks hold ``block_rows`` of so many evenly spread fingerprints or fewer."""
+    pieces = radius + 1
+    while values >> min(m.bit_count() for m in shared_masks(pieces, radius)) > block_rows:
+        pieces += 1
+    return pieces
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = 4, radius: int = 4, id: str = "doc_id", text: str = "text",
-                    pieces: int = 5, block_rows: int = 2048) -> DataFrame:
+                    pieces: int | None = None, block_rows: int = 2048) -> DataFrame:
     """Group rows whose fingerprints are linked by steps of at most ``radius`` differing bits.
 
     Returns ``id``, ``fingerprint`` (16 hexadecimal digits) and ``component_id``, the
     smallest id that can be reached. No link is missed: fingerprints are cut
     into ``pieces`` and any two within the radius agree in ``pieces - radius`` of
     them, so they share a block. More pieces give smaller blocks and more copies
-    of each fingerprint: 5 serve up to some ten million distinct fingerprints,
-    8 some ten billion. Blocks over ``block_rows`` are split, and each two parts
+    of each fingerprint; left out, their number follows from that of the distinct fingerprints,
+    so that blocks do not grow with the table. Blocks over ``block_rows`` are split, and each two parts
     are compared in a task of their own. Null and empty texts have fingerprint
-    zero and are linked like any other.
+    zero and are linked like any other. Only fingerprints link rows, not equal ids; a group in which
+    no row has an id has a null ``component_id``.
     """
     marked = materialise(fingerprints(documents, shingle_words, id, text), "simhash")
     distinct = marked.groupBy("fingerprint").agg(F.min(id).alias("first"))
+    if pieces is None:
+        pieces = enough_pieces(marked.select("fingerprint").distinct().count(), radius, block_rows)
 
-    edges = [BITS * k // pieces for k in range(pieces + 1)]
-    masks = [sum((1 << edges[p + 1]) - (1 << edges[p]) for p in chosen) for chosen in combinations(range(pieces), pieces - radius)]
-    signed = [m - (1 << BITS) if m >> (BITS - 1) else m for m in masks]
+    signed = [m - (1 << BITS) if m >> (BITS - 1) else m for m in shared_masks(pieces, radius)]
     keys = F.explode(F.array(*[F.struct(F.lit(k).alias("mask"), F.col("fingerprint").bitwiseAND(F.lit(m).cast("long")).alias("shared")) for k, m in enumerate(signed)]))
-    keyed = materialise(distinct.select("fingerprint", "first", keys.alias("block")).select("fingerprint", "first", "block.*"), "simhash")
+    keyed = materialise(marked.select("fingerprint").distinct().select("fingerprint", keys.alias("block")).select("fingerprint", "block.*"), "simhash")
     sizes = keyed.groupBy("mask", "shared").agg(F.count("*").alias("size")).where("size > 1")
     parts = F.ceil(F.col("size") / block_rows).cast("int")
     own = F.pmod(F.xxhash64("fingerprint"), F.col("parts")).cast("int")
@@ -173,25 +188,23 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4, radius: int =
         keyed.join(sizes, ["mask", "shared"]).withColumn("parts", parts).withColumn("own", own)
         .withColumn("other", F.explode(others))
         .groupBy("mask", "shared", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-        .agg(F.collect_list(F.struct("first", "fingerprint")).alias("members"))
+        .agg(F.collect_list("fingerprint").alias("members"))
         .select("members")
     )
 
     def compare(batches):
         for batch in batches:
             members = batch.column(0)
-            firsts = members.flatten().field(0)
-            values = members.flatten().field(1).to_numpy(zero_copy_only=False).view(np.uint64)
+            values = members.flatten().to_numpy(zero_copy_only=False)
             lengths = np.concatenate(([0], np.cumsum(members.value_lengths().to_numpy(zero_copy_only=False))))
             left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             for a, b in zip(lengths[:-1], lengths[1:]):
-                x, y = block_links(values[a:b], radius)
+                x, y = block_links(values[a:b].view(np.uint64), radius)
                 left.append(x + a)
                 right.append(y + a)
-            yield pa.RecordBatch.from_arrays([firsts.take(pa.array(np.concatenate(x))) for x in (left, right)], ["a", "b"])
+            yield pa.RecordBatch.from_arrays([pa.array(values[np.concatenate(x)]) for x in (left, right)], ["a", "b"])
 
-    kind = dict(marked.dtypes)[id]
-    links = dealt.mapInArrow(compare, f"a {kind}, b {kind}")
-    groups = components(links, "a", "b")
-    named = distinct.join(groups, distinct["first"] == groups["node"], "left").select("fingerprint", F.coalesce("component", "first").alias("component_id"))
+    groups = components(dealt.mapInArrow(compare, "a long, b long"), "a", "b")
+    member = distinct.join(groups, distinct["fingerprint"] == groups["node"], "left").select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("group"))
+    named = member.join(member.groupBy("group").agg(F.min("first").alias("component_id")), "group").select("fingerprint", "component_id")
     return marked.join(named, "fingerprint").select(id, F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

@@ -138,17 +138,18 @@ def train(documents: DataFrame, labels: DataFrame, id: str = "doc_id", text: str
     ``labelled_rows`` bounds the expected number of labelled texts, drawn by a hash of their
     id. Up to ``most_voters`` voters are taken, those that fire most first; each fires in
     ``least_texts`` toxic texts or more, and ``least_precision`` of the texts in which it fires are toxic.
-    Rows without a label or text teach nothing; without toxic texts every score is 0.
+    Rows without a label or text teach nothing; without toxic texts every score is 0. Of several
+    labels of one id the largest counts. The same tables always give the same detector.
     """
-    given = labels.where(F.col(toxic).isNotNull()).select(F.col(id).alias("id"), F.col(toxic).cast("int").alias("toxic"))
+    given = labels.where(F.col(toxic).isNotNull()).groupBy(F.col(id).alias("id")).agg(F.max(F.col(toxic).cast("int")).alias("toxic"))
     share = labelled_rows / max(given.count(), 1)
-    drawn = given.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share * 1_000_000).dropDuplicates(["id"])
+    drawn = given.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share * 1_000_000)
     # At most about ``labelled_rows`` short rows.
     texts = documents.select(F.col(id).alias("id"), F.lower(text).alias("text")).where("text is not null").join(F.broadcast(drawn), "id")
     sample = texts.select("toxic", "text").mapInArrow(_sketch, "toxic int, text string, low0 long, low1 long, low2 long")
-    # Near-copies would make any of their words look telling, so each group of them counts once.
+    # Near-copies would make any of their words look telling, so each group of them counts once, by its first text in the alphabet.
     for low in ("low0", "low1", "low2"):
-        sample = sample.dropDuplicates([low])
+        sample = sample.groupBy(low).agg(F.min(F.struct("text", "toxic", *sorted({"low0", "low1", "low2"} - {low}))).alias("first")).select(low, "first.*")
     sample = materialise(sample.select("toxic", "text"), "toxicity")
 
     def count(known: np.ndarray | None):
@@ -191,10 +192,12 @@ def train(documents: DataFrame, labels: DataFrame, id: str = "doc_id", text: str
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, last - first), pa.ListArray.from_arrays(pa.array(at), pa.array(voter[order].astype(np.int32)))], ["toxic", "voters"])
 
     votes = sample.mapInArrow(vote, "toxic int, voters array<int>").toArrow()
+    # In an order of their own, so that sums over them do not depend on how Spark read them.
+    votes = sorted(zip(votes["toxic"].to_pylist(), map(sorted, votes["voters"].to_pylist())))
     counts = np.zeros((len(votes), len(chosen)))
-    for row, voters in enumerate(votes["voters"].to_pylist()):
+    for row, (_, voters) in enumerate(votes):
         np.add.at(counts[row], voters, 1)
-    probabilities = label_model(counts > 0, votes["toxic"].to_numpy())
+    probabilities = label_model(counts > 0, np.array([toxic for toxic, _ in votes]))
     weights, bias = fit_linear(np.where(counts > 0, 1 + np.log(np.maximum(counts, 1)), 0), probabilities)
     return Detector(untrained.voters, SIZES, weights, bias)
 

@@ -20,13 +20,15 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wavestat.llm.tables import materialise
+from wavestat.llm.tables import keyed, materialise
 from wavestat.session import new_run_folder
 
 FRAME_BYTES = 1 << 20
 BUNDLE_BYTES = 256 << 20
 # Numbers of the Zstandard seekable format: skippable frame, end of the table, and size of the table's footer.
 SKIPPABLE_MAGIC, SEEKABLE_MAGIC, FOOTER_BYTES = 0x184D2A5E, 0x8F92EAB1, 9
+# Header fields beyond the standard, which allows them.
+PAGE_FIELD, REFERS_FIELD = "Page-ID", "Refers-To-Page-ID"
 INDEX = "id long, bundle string, frame int, frame_start long, frame_bytes long, place long, record_bytes long"
 
 
@@ -34,15 +36,23 @@ def digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def record(id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
-    """One WARC record. A revisit keeps the HTTP header of its payload but not the payload."""
+def record(key: bytes, id: int | None, url: str | None, payload: bytes, refers_to: tuple[bytes, int | None] | None, date: str) -> bytes:
+    """One WARC record, named by its 16-byte ``key``. A revisit names the key and id of its response and leaves the payload out, not its HTTP header.
+
+    Page ids, which may be missing or repeat, have header fields of their own.
+    """
+    name = lambda key: f"<urn:uuid:{uuid.UUID(bytes=bytes(key))}>"
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http + (payload if refers_to is None else b"")
-    head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{id}>", f"WARC-Date: {date}"]
+    head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: {name(key)}", f"WARC-Date: {date}"]
+    if id is not None:
+        head.append(f"{PAGE_FIELD}: {id}")
     if url is not None:
         head.append(f"WARC-Target-URI: {''.join(url.split())}")
     if refers_to is not None:
-        head += [f"WARC-Refers-To: <urn:page:{refers_to}>", "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"]
+        head += [f"WARC-Refers-To: {name(refers_to[0])}", "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"]
+        if refers_to[1] is not None:
+            head.append(f"{REFERS_FIELD}: {refers_to[1]}")
     head += [f"WARC-Payload-Digest: sha1:{digest(payload)}", "Content-Type: application/http;msgtype=response", f"Content-Length: {len(block)}"]
     return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
@@ -60,6 +70,12 @@ def parse(data: bytes) -> Iterator[tuple[dict[str, str], dict[str, str], bytes]]
         at = end + 4 + len(block) + 4
 
 
+def open_store(folder: str) -> tuple[fs.FileSystem, str]:
+    """PyArrow's file system for a folder as Spark names it, and the folder's path there."""
+    scheme, colon, rest = folder.partition(":")
+    return fs.FileSystem.from_uri(f"{'s3' if scheme in ('s3a', 's3n') else scheme}{colon}{rest}")
+
+
 class BundleWriter:
     """Writes one bundle; ``add`` gives each record's place in its frame."""
 
@@ -110,17 +126,18 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2025-01-01T00:00:
     """Write a WARC record for each row into bundles in ``folder`` and return their index.
 
     ``folder`` is reachable from every executor. Of rows with equal payloads the one
-    with the largest id is the response and the others revisit it. A null payload is
-    empty. A retried task writes new bundles; those that the index does not name
+    with the largest id is the response and the others revisit it; of several with that id
+    it is one, and a row without an id only if all lack it. A null payload is empty. A retried task writes new bundles; those that the index does not name
     are leftovers of lost tasks. ``read_record`` opens a single record by its index row.
     """
-    payloads = pages.select(F.col(id).cast("long").alias("id"), F.sha1(F.coalesce(html, F.lit(""))).alias("sha"))
-    groups = payloads.groupBy("sha").agg(F.max("id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
-    revisits = materialise(payloads.join(groups, "sha").where("id != refers_to").select("id", "refers_to"), "warc")
-    rows = pages.select(F.col(id).cast("long").alias("id"), F.col(url).alias("url"), F.col(html).alias("html")).join(revisits, "id", "left")
+    rows = keyed(pages, "warc").select("key", F.col("row")[id].cast("long").alias("id"), F.col("row")[url].alias("url"), F.col("row")[html].alias("html"))
+    payloads = rows.select("key", "id", F.sha1(F.coalesce("html", F.lit(""))).alias("sha"))
+    groups = payloads.groupBy("sha").agg(F.max(F.struct("id", "key")).alias("response"), F.count("*").alias("n")).where("n > 1").drop("n")
+    revisits = payloads.join(groups, "sha").where("key != response.key").select("key", F.col("response.key").alias("first"), F.col("response.id").alias("first_id"))
+    rows = rows.join(materialise(revisits, "warc"), "key", "left")
 
     def write(batches):
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = open_store(folder)
         store.create_dir(root)
         writer, name = None, ""
         pending: list[tuple[int, int, int]] = []
@@ -135,12 +152,12 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2025-01-01T00:00:
 
         for batch in batches:
             for k in range(batch.num_rows):
-                key, address, page, refers_to = (c[k].as_py() for c in batch.columns)
+                key, page, address, payload, first, first_id = (c[k].as_py() for c in batch.columns)
                 if writer is None:
                     name = f"{uuid.uuid4().hex}.warc.zst"
                     writer = BundleWriter(store.open_output_stream(f"{root}/{name}", compression=None))
-                data = record(key, address, (page or "").encode(), refers_to, date)
-                pending.append((key, writer.add(data), len(data)))
+                data = record(key, page, address, (payload or "").encode(), first and (first, first_id), date)
+                pending.append((page, writer.add(data), len(data)))
                 if writer.waiting_bytes >= FRAME_BYTES:
                     yield frame()
                     if writer.written >= BUNDLE_BYTES:
@@ -156,7 +173,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2025-01-01T00:00:
 
 def read_record(folder: str, entry) -> tuple[dict[str, str], dict[str, str], bytes]:
     """One record by its index row, reading and unpacking only the frame that holds it."""
-    store, root = fs.FileSystem.from_uri(folder)
+    store, root = open_store(folder)
     with store.open_input_file(f"{root}/{entry['bundle']}") as stream:
         stream.seek(entry["frame_start"])
         data = zstandard.ZstdDecompressor().decompress(stream.read(entry["frame_bytes"]))
@@ -171,7 +188,7 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
     read, and differing header values are an error; a revisit's are those of its header.
     """
     def frames(batches):
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = open_store(folder)
         for batch in batches:
             for name in batch.column(0).to_pylist():
                 with store.open_input_file(f"{root}/{name}") as stream:
@@ -180,9 +197,9 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array([name] * len(table)), pa.array(starts, pa.int64()), pa.array(sizes, pa.int64())], ["bundle", "start", "size"])
 
     def read(batches):
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = open_store(folder)
         unpack = zstandard.ZstdDecompressor()
-        page = lambda urn: int(urn.removeprefix("<urn:page:").removesuffix(">"))
+        number = lambda head, field: int(head[field]) if field in head else None
         for batch in batches:
             for frame in batch.to_pylist():
                 with store.open_input_file(f"{root}/{frame['bundle']}") as stream:
@@ -191,10 +208,9 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
                 out = []
                 for head, http, payload in parse(data):
                     size, sha = int(http["Content-Length"]), head["WARC-Payload-Digest"].removeprefix("sha1:")
-                    revisit = head["WARC-Type"] == "revisit"
-                    if not revisit and (size, sha) != (len(payload), digest(payload)):
+                    if head["WARC-Type"] == "response" and (size, sha) != (len(payload), digest(payload)):
                         raise ValueError(f"damaged record {head['WARC-Record-ID']} in {frame['bundle']}")
-                    out.append((page(head["WARC-Record-ID"]), size, sha, head["WARC-Type"], page(head["WARC-Refers-To"]) if revisit else None))
+                    out.append((number(head, PAGE_FIELD), size, sha, head["WARC-Type"], number(head, REFERS_FIELD)))
                 kinds = (pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64())
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds)], ["id", "payload_bytes", "payload_digest", "record_type", "refers_to"])
 
