@@ -29,6 +29,7 @@ from wavestat.operators import series as sr
 from wavestat.operators import star as st
 from wavestat.operators import store
 from wavestat.operators.documentation import documented, register_table
+from wavestat.operators.release import write_rules
 from wavestat.plans import checks
 from wavestat.session import new_run_folder
 from wavestat.sources import landing
@@ -233,6 +234,15 @@ def record_checks(wh: Warehouse, ledger: DataFrame) -> None:
     wh.save("check_history", merged)
 
 
+def save_facts(wh: Warehouse, facts: dict[str, DataFrame]) -> None:
+    """Replace the facts if all rows of all of them hold their rules; otherwise raise and leave every fact as it was."""
+    built = {name: store.staged(fact, name) for name, fact in facts.items()}
+    for name, fact in built.items():
+        q.require_no_violations(fact, *write_rules(name))
+    for name, fact in built.items():
+        wh.save(name, fact)
+
+
 def stage_star(wh: Warehouse, t: Tables, run_id: str, executed_at_epoch: float) -> DataFrame:
     """Dimensions, facts and then the checks of the facts, which join the ledger and the history; returns their rows."""
     rc = wh.read("respondent_clean")
@@ -256,9 +266,11 @@ def stage_star(wh: Warehouse, t: Tables, run_id: str, executed_at_epoch: float)
     st.require_dimension_integrity(report)
     rc_raw = hz.respondent_clean(t.survey_responses, wh.read("crosswalk_load"), load_size_labels(t.org_size_labels),
                                  carry=("org_size",))
-    wh.save("fact_response", st.fact_response(rc_raw, written["dim_category"]))
-    wh.save("fact_estimate", st.fact_estimate(tw, written["dim_geography"], written["dim_modality"]))
-    wh.save("fact_series", st.fact_series(occ, written["dim_period"], written["dim_geography"], written["dim_activity"]))
+    save_facts(wh, {
+        "fact_response": st.fact_response(rc_raw, written["dim_category"]),
+        "fact_estimate": st.fact_estimate(tw, written["dim_geography"], written["dim_modality"]),
+        "fact_series": st.fact_series(occ, written["dim_period"], written["dim_geography"], written["dim_activity"]),
+    })
     integrity = (st.fact_integrity("fact_response", rc, wh.read("fact_response"))
                  .unionByName(st.fact_integrity("fact_estimate", tw, wh.read("fact_estimate")))
                  .unionByName(st.fact_integrity("fact_series", occ, wh.read("fact_series"))))
