@@ -50,8 +50,16 @@ def test_repeated_passages(documents, corpus, nothing):
         for i in range(len(own) - 12):
             run = tuple(own[i:i + 13])
             first[run] = min(first.get(run, id), id)
-    found = by_id(repeats.cut_repeats(documents), "n_words", "n_removed", "kept_sha256", "kept_text")
+    cut = repeats.cut_repeats(documents).cache()
+    found = by_id(cut, "n_words", "n_removed", "kept_sha256", "kept_text")
     assert len(found) == len(corpus)
+    held = {id: {tuple(own[i:i + 13]) for i in range(len(own) - 12)} for id, own in words.items()}
+    for id, passages in by_id(cut, "repeats").items():
+        own = words[id]
+        assert {j for start, length, _ in passages for j in range(start, start + length)} == {
+            j for i in range(len(own) - 12) if first[tuple(own[i:i + 13])] < id for j in range(i, i + 13)}, id
+        assert all(earlier < id and length >= 13 for _, length, earlier in passages), id
+        assert all(tuple(own[i:i + 13]) in held[earlier] for start, length, earlier in passages for i in range(start, start + length - 12)), id
     for id, own in words.items():
         gone = {j for i in range(len(own) - 12) if first[tuple(own[i:i + 13])] < id for j in range(i, i + 13)}
         kept = " ".join(w for j, w in enumerate(own) if j not in gone)
@@ -67,18 +75,31 @@ def test_repeated_passages_with_null_and_repeated_ids(spark):
     assert found == {(None, 21, "new"): 1, (None, 20, second): 1, (None, 20, ""): 1, (3, 20, ""): 1, (1, 0, ""): 1, (2, 20, first): 1, (2, 20, ""): 49}
 
 
+def test_passages_name_their_length_and_an_earlier_row(spark):
+    """A text that joins parts of two others, one that repeats a single word, and a copy."""
+    a, b = ([f"{c}{k}" for k in range(40)] for c in "ab")
+    texts = [(1, a), (2, b), (3, ["x"] + a[5:25] + ["y"] + b[:14] + a[:12]), (4, ["w"] * 30), (5, ["v"] + ["w"] * 20), (6, b)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts], "doc_id long, text string")
+    found = by_id(repeats.cut_repeats(docs), "repeats")
+    assert {id: [tuple(r) for r in rows] for id, rows in found.items()} == {1: [], 2: [], 3: [(1, 20, 1), (22, 14, 2)], 4: [], 5: [(1, 20, 4)], 6: [(0, 40, 2)]}
+
+
 def test_streamed_groups_do_not_depend_on_batches():
     import pyarrow as pa
 
+    def dealt(rows, size, names):
+        return (pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows[k:k + size])], names) for k in range(0, len(rows), size))
+
+    def told(batches):
+        return sorted(r for b in batches for r in zip(*b.to_pydict().values()))
+
     rows = [(1, 5), (1, 5), (2, 7), (2, 7), (2, 8), (2, 9), (3, 1), (4, 1), (4, 1), (4, 2), (5, 5)]
-    for size in range(1, 12):
-        parts = [rows[k:k + size] for k in range(0, len(rows), size)]
-        batches = lambda: (pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*p)], ["a", "b"]) for p in parts)
-        shared = {r for b in repeats._shared_anchors(batches()) for r in zip(*b.to_pydict().values())}
-        assert shared == {(7, 2), (8, 2), (9, 2), (1, 4), (2, 4)}
-        unknown = (pa.RecordBatch.from_arrays([*b.columns, pa.array([False] * len(b))], ["a", "b", "known"]) for b in batches())
-        later = {r for b in repeats._later_windows(unknown) for r in zip(*b.to_pydict().values())}
-        assert later == {(8, 2), (9, 2), (2, 4)}
+    placed = [(window, id, k, -1) for k, (window, id) in enumerate(rows)] + [(6, 9, 20, 3), (6, 9, 21, -1)]
+    runs = [(1, 4, 0), (1, 5, 0), (1, 6, 0), (1, 7, 2), (1, 9, 2), (2, 10, 2), (2, 11, 2), (3, 12, 2)]
+    for size in range(1, 14):
+        assert set(told(repeats._shared_anchors(dealt(rows, size, ["a", "b"])))) == {(7, 2), (8, 2), (9, 2), (1, 4), (2, 4)}
+        assert told(repeats._later_windows(dealt(placed, size, list("abcd")))) == [(2, 9, 1), (8, 4, 7), (9, 5, 7), (9, 20, 3)]
+        assert told(repeats._longest_runs(dealt(runs, size, list("abc")))) == [(1, 0, 4, 6), (1, 2, 7, 7), (1, 2, 9, 9), (2, 2, 10, 11), (3, 2, 12, 12)]
 
 
 def test_benchmark_passages(spark, documents, corpus, nothing):

@@ -80,7 +80,7 @@ def token_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words left of every document without passages of 13 words or more that an earlier document holds."""
-    return repeats.cut_repeats(read_table(spark, tables_dir, "documents"), window=13).drop("kept_text")
+    return repeats.cut_repeats(read_table(spark, tables_dir, "documents"), window=13).drop("kept_text", "repeats")
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
