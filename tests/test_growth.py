@@ -41,3 +41,12 @@ def test_one_file_of_a_cube_holds_the_country(spark):
     require_valid_shape(cube_files(spark, ["1", "3", "3"]))
     with pytest.raises(ValueError, match="part_1.json"):
         require_valid_shape(cube_files(spark, ["3", "3"]))
+
+
+def test_values_of_a_column_do_not_meet_in_one_task(spark):
+    df = spark.createDataFrame([("a", "x"), ("b", None), ("a", "y")], "country string, comments string")
+    with large_tables(spark):
+        found = profile.value_domain(df, ["country", "comments"], cap=1)
+        semi = [line for line in plan_of(found).splitlines() if "LeftSemi" in line]
+        assert semi and all("BroadcastHashJoin" in line for line in semi)
+        assert {r["column_name"]: r["truncated"] for r in found.collect()} == {"country": True, "comments": True}
