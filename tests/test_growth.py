@@ -50,3 +50,12 @@ def test_values_of_a_column_do_not_meet_in_one_task(spark):
         semi = [line for line in plan_of(found).splitlines() if "LeftSemi" in line]
         assert semi and all("BroadcastHashJoin" in line for line in semi)
         assert {r["column_name"]: r["truncated"] for r in found.collect()} == {"country": True, "comments": True}
+
+
+def test_rows_that_two_snapshots_share_are_left_out_before_the_comparison(spark):
+    old = spark.range(2_000).selectExpr("id", "if(id % 7 = 0, null, cast(id as string)) as text")
+    new = old.where("id != 5").unionByName(spark.createDataFrame([(3, "3"), (9_000, None)], old.schema))
+    tagged = new.selectExpr("*", "1 as _new", "0 as _old").unionByName(old.selectExpr("*", "0 as _new", "1 as _old"))
+    kept = {r["id"] for r in store._maybe_different(tagged, old.columns).collect()}
+    assert {3, 5, 9_000} <= kept and len(kept) < 10
+    assert sorted((r["side"], r["id"]) for r in store.snapshot_diff(old, new).collect()) == [("added", 3), ("added", 9_000), ("removed", 5)]
