@@ -59,3 +59,9 @@ def test_rows_that_two_snapshots_share_are_left_out_before_the_comparison(spark)
     kept = {r["id"] for r in store._maybe_different(tagged, old.columns).collect()}
     assert {3, 5, 9_000} <= kept and len(kept) < 10
     assert sorted((r["side"], r["id"]) for r in store.snapshot_diff(old, new).collect()) == [("added", 3), ("added", 9_000), ("removed", 5)]
+
+
+def test_the_star_cleans_the_responses_once(spark, small_dir):
+    tables = star.star_tables(spark, small_dir)
+    for name in ("fact_response", "dim_profile", "dim_geography", "dim_period"):
+        assert not any("survey_responses" in f for f in tables[name].inputFiles())
