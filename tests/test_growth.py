@@ -65,3 +65,9 @@ def test_the_star_cleans_the_responses_once(spark, small_dir):
     tables = star.star_tables(spark, small_dir)
     for name in ("fact_response", "dim_profile", "dim_geography", "dim_period"):
         assert not any("survey_responses" in f for f in tables[name].inputFiles())
+
+
+def test_facts_of_a_frequent_member_do_not_meet_in_one_task(spark, small_dir):
+    with large_tables(spark):
+        plan = plan_of(star.star_join(spark, small_dir))
+    assert not [line for line in plan.splitlines() if "SortMergeJoin" in line and "_key" in line]
