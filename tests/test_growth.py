@@ -71,3 +71,10 @@ def test_facts_of_a_frequent_member_do_not_meet_in_one_task(spark, small_dir):
     with large_tables(spark):
         plan = plan_of(star.star_join(spark, small_dir))
     assert not [line for line in plan.splitlines() if "SortMergeJoin" in line and "_key" in line]
+
+
+def test_values_of_a_measure_do_not_meet_in_one_task(spark):
+    values = spark.createDataFrame([("pay", float(i)) for i in range(9)], "measure string, v double")
+    with large_tables(spark):
+        bounds = quantiles._bounds(values, ["measure"], [0.5], 100, 3.0)
+        assert "SortMergeJoin" not in plan_of(quantiles._band_counts(values, bounds, ["measure"], 1))
