@@ -45,3 +45,10 @@ def test_views_cover_all_files_of_a_cube(spark, split_dir, loaded):
     pipeline.run_pipeline(spark, split_dir, "split", wh=loaded, stages=("views",))
     assert set(pipeline.VIEWS) <= set(loaded.rows)
     assert loaded.rows["cv_interval"] == cubes.cv_interval(spark, tables_dir("sf0.001")).count()
+
+
+def test_the_catalogue_counts_all_files_of_a_cube(spark, split_dir):
+    root = tempfile.mkdtemp(prefix="wavestat-split-")
+    found = pipeline.catalog_refresh(spark, split_dir, root=root, database="split_cubes").where("column_name = 'territory_code'")
+    rows = {r["table_name"]: r["rows"] for r in found.collect()}
+    assert rows["telework_estimates_clean"] == cubes.telework_estimates_clean(spark, tables_dir("sf0.001")).count()
