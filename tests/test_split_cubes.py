@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.conftest import tables_dir
+from wavestat.operators import quality as q
 from wavestat.plans import cubes, pipeline
 
 
@@ -52,3 +53,14 @@ def test_the_catalogue_counts_all_files_of_a_cube(spark, split_dir):
     found = pipeline.catalog_refresh(spark, split_dir, root=root, database="split_cubes").where("column_name = 'territory_code'")
     rows = {r["table_name"]: r["rows"] for r in found.collect()}
     assert rows["telework_estimates_clean"] == cubes.telework_estimates_clean(spark, tables_dir("sf0.001")).count()
+
+
+@pytest.fixture(scope="module")
+def checked(spark, split_dir, loaded):
+    return pipeline.run_pipeline(spark, split_dir, "split", wh=loaded, stages=("quality", "star"), enforce_gate=False)
+
+
+def test_the_ledger_has_every_check_of_a_split_cube(checked):
+    verdicts = {r["check_id"]: r["verdict"] for r in checked.read("check_ledger").collect()}
+    assert set(verdicts) == set(q.DECLARED_CHECKS)
+    assert verdicts["C14"] == "pass"
