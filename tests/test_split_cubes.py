@@ -64,3 +64,9 @@ def test_the_ledger_has_every_check_of_a_split_cube(checked):
     verdicts = {r["check_id"]: r["verdict"] for r in checked.read("check_ledger").collect()}
     assert set(verdicts) == set(q.DECLARED_CHECKS)
     assert verdicts["C14"] == "pass"
+
+
+def test_a_split_cube_gives_the_same_clean_table(spark, loaded):
+    whole = cubes.telework_estimates_clean(spark, tables_dir("sf0.001"))
+    split = loaded.read("telework_estimates_clean").select(whole.columns)
+    assert whole.exceptAll(split).isEmpty() and split.exceptAll(whole).isEmpty()
