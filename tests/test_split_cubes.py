@@ -70,3 +70,7 @@ def test_a_split_cube_gives_the_same_clean_table(spark, loaded):
     whole = cubes.telework_estimates_clean(spark, tables_dir("sf0.001"))
     split = loaded.read("telework_estimates_clean").select(whole.columns)
     assert whole.exceptAll(split).isEmpty() and split.exceptAll(whole).isEmpty()
+
+
+def test_the_gate_decides_over_a_split_cube(checked):
+    assert [r["run_id"] for r in checked.read("quality_gate").collect()] == ["split"]
