@@ -74,3 +74,9 @@ def test_a_split_cube_gives_the_same_clean_table(spark, loaded):
 
 def test_the_gate_decides_over_a_split_cube(checked):
     assert [r["run_id"] for r in checked.read("quality_gate").collect()] == ["split"]
+
+
+def test_the_facts_have_all_files_of_a_cube(checked):
+    assert checked.read("fact_estimate").count() == checked.read("telework_estimates_clean").count()
+    report = {r["fact"]: r["verdict"] for r in checked.read("check_fact_integrity").collect()}
+    assert report["fact_estimate"] == "pass"
