@@ -8,6 +8,7 @@ from contextlib import contextmanager
 import pytest
 
 from wavestat.operators import profile, quantiles, store
+from wavestat.operators.harmonize import RAW_ANSWER_COLUMNS
 from wavestat.plans import star
 from wavestat.sources.cube_json import cube_records, require_valid_shape
 
@@ -52,6 +53,16 @@ def test_values_of_a_column_do_not_meet_in_one_task(spark):
         assert {r["column_name"]: r["truncated"] for r in found.collect()} == {"country": True, "comments": True}
 
 
+def test_a_column_profile_keeps_values_spread_over_tasks(spark):
+    columns = dict.fromkeys(("wave", "response_id", *RAW_ANSWER_COLUMNS), "1")
+    df = spark.createDataFrame([tuple(columns.values())], list(columns))
+    with large_tables(spark):
+        found = profile.full_column_profile(df, profile.value_counts(df))
+        semi = [line for line in plan_of(found).splitlines() if "LeftSemi" in line]
+        assert semi and all("BroadcastHashJoin" in line for line in semi)
+        assert {r["column_name"] for r in found.collect()} == set(RAW_ANSWER_COLUMNS)
+
+
 def test_rows_that_two_snapshots_share_are_left_out_before_the_comparison(spark):
     old = spark.range(2_000).selectExpr("id", "if(id % 7 = 0, null, cast(id as string)) as text")
     new = old.where("id != 5").unionByName(spark.createDataFrame([(3, "3"), (9_000, None)], old.schema))
